@@ -39,6 +39,13 @@ def active_events(events: DataFrame, active: ActiveAdvertisers,
     return active.keep(on_day(dated, day))
 
 
+def _aggregate_active(df: DataFrame, active: ActiveAdvertisers | None,
+                      aggregate) -> DataFrame:
+    """``aggregate`` over the active rows; ``active=None`` means the rows are
+    already filtered (for example, read back from a filtered stage)."""
+    return aggregate(df) if active is None else active.then_aggregate(df, aggregate)
+
+
 def _ranked_rows(events: DataFrame) -> DataFrame:
     return events.where(F.col("date").isNotNull() & F.col("product_id").isNotNull())
 
@@ -72,11 +79,11 @@ def rank_by_views(counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return top.select("advertiser_id", "product_id", "date", "count")
 
 
-def top_products(views: DataFrame, active: ActiveAdvertisers, k: int = DEFAULT_K,
+def top_products(views: DataFrame, active: ActiveAdvertisers | None, k: int = DEFAULT_K,
                  day: dt.date | None = None) -> DataFrame:
     """Most-viewed model: each active advertiser's ``k`` most viewed products
     per day.  Columns: advertiser_id, product_id, date, count."""
-    counts = active.then_aggregate(on_day(views, day), view_counts)
+    counts = _aggregate_active(on_day(views, day), active, view_counts)
     return rank_by_views(counts, k)
 
 
@@ -97,22 +104,22 @@ def rank_by_ctr(counts: DataFrame, k: int = DEFAULT_K, ties: str = "seq") -> Dat
     return top_k_per_group(rated, ["date", "advertiser_id"], order, k)
 
 
-def top_ctr(ads: DataFrame, active: ActiveAdvertisers, k: int = DEFAULT_K,
+def top_ctr(ads: DataFrame, active: ActiveAdvertisers | None, k: int = DEFAULT_K,
             day: dt.date | None = None, ties: str = "seq") -> DataFrame:
     """CTR model, zero impressions counted as one: each active advertiser's
     ``k`` highest-rate products per day.  Any event makes a pair a candidate.
     Columns: advertiser_id, product_id, date, ctr, impressions, clicks."""
-    counts = active.then_aggregate(on_day(ads, day), pair_counts)
+    counts = _aggregate_active(on_day(ads, day), active, pair_counts)
     return rank_by_ctr(counts, k, ties).select(
         "advertiser_id", "product_id", "date", "ctr", "impressions", "clicks")
 
 
-def top_ctr_zero(ads: DataFrame, active: ActiveAdvertisers, k: int = DEFAULT_K,
+def top_ctr_zero(ads: DataFrame, active: ActiveAdvertisers | None, k: int = DEFAULT_K,
                  day: dt.date | None = None) -> DataFrame:
     """Zero-rule CTR model: clicks / impressions, 0.0 without impressions;
     pairs with neither clicks nor impressions are not candidates; ties go to
     the smaller product id.  Columns: advertiser_id, product_id, date, ctr."""
-    counts = active.then_aggregate(on_day(ads, day), pair_counts)
+    counts = _aggregate_active(on_day(ads, day), active, pair_counts)
     rated = (counts.where((F.col("clicks") + F.col("impressions")) > 0)
              .withColumn("ctr", ctr_zero("clicks", "impressions")))
     top = top_k_per_group(rated, ["date", "advertiser_id"],
