@@ -41,12 +41,12 @@ class ActiveAdvertisers:
         return F.broadcast(self.ids) if self.small else self.ids
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Rows of ``df`` whose advertiser is listed."""
-        return df.join(self._side(), "advertiser_id", "left_semi")
+        """Rows of ``df`` whose advertiser is listed, columns in their order."""
+        return df.join(self._side(), "advertiser_id", "left_semi").select(*df.columns)
 
     def drop(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose advertiser is not listed (null ids included)."""
-        return df.join(self._side(), "advertiser_id", "left_anti")
+        return df.join(self._side(), "advertiser_id", "left_anti").select(*df.columns)
 
     def distinct_ids(self) -> DataFrame:
         """Each listed id once."""
