@@ -15,6 +15,7 @@ from adrank.operators import rankings as R
 from adrank.operators import reports
 from adrank.operators.active import ActiveAdvertisers
 from adrank.plans import defaults
+from adrank.plans.publishing import ingested
 from adrank.session import new_run_folder
 from adrank.sources import csvfiles, ingest
 from adrank.sources.logs import LogTables, distinct_advertisers
@@ -82,10 +83,12 @@ def csv_append_history(spark: SparkSession, tables_dir: str,
                        first: dt.date = defaults.RANGE_FIRST,
                        last: dt.date = defaults.RANGE_LAST) -> DataFrame:
     """Run the most-viewed ranking for each day of the range in order, each
-    run appending to one CSV history; read the history back."""
-    t = LogTables(spark, tables_dir)
+    run appending to one CSV history; read the history back.  The logs are
+    parsed once into day partitions, so each run reads only its day."""
+    root = new_run_folder(spark, "csv_append_history")
+    t = ingested(spark, LogTables(spark, tables_dir), root)
     active = ActiveAdvertisers(t.advertisers)
-    path = posixpath.join(new_run_folder(spark, "csv_append_history"), "top_product_history")
+    path = posixpath.join(root, "top_product_history")
     day = as_date(first)
     while day <= as_date(last):
         csvfiles.append_history(R.top_products(t.product_views, active, defaults.TOP_K, day), path)

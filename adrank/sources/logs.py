@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import day_of
+from adrank.sources.ingest import read_partitioned
 
 
 def table_path(folder: str, name: str) -> str:
@@ -107,3 +108,23 @@ class LogTables:
     @property
     def top_ctr_df(self) -> DataFrame:
         return _bind(self.raw(schemas.TOP_CTR), schemas.TOP_CTR_TABLE)
+
+
+class IngestedLogs(LogTables):
+    """The same tables, with both logs read from day-partitioned copies made
+    by :func:`adrank.sources.ingest.write_partitioned`: a filter on ``date``
+    then lists and reads only the matching day folders."""
+
+    def __init__(self, spark: SparkSession, folder: str, product_views_path: str,
+                 ads_views_path: str):
+        super().__init__(spark, folder)
+        self.product_views_path = product_views_path
+        self.ads_views_path = ads_views_path
+
+    @property
+    def product_views(self) -> DataFrame:
+        return read_partitioned(self.spark, self.product_views_path, schemas.PRODUCT_VIEWS)
+
+    @property
+    def ads_views(self) -> DataFrame:
+        return read_partitioned(self.spark, self.ads_views_path, schemas.ADS_VIEWS)
