@@ -16,14 +16,14 @@ from adrank import schemas
 from adrank.operators.active import ActiveAdvertisers
 
 
-class LookupError_(ValueError):
+class RequestRejected(ValueError):
     """A lookup request the service rejects (unknown model or advertiser)."""
 
 
 def check_model(model: str) -> str:
     """The model must be exactly one of the two published table names."""
     if model not in schemas.MODELS:
-        raise LookupError_(f"unknown model {model!r}; expected one of {list(schemas.MODELS)}")
+        raise RequestRejected(f"unknown model {model!r}; expected one of {list(schemas.MODELS)}")
     return model
 
 
@@ -38,7 +38,7 @@ def validate_request(model: str, advertiser_id: str, active: ActiveAdvertisers)
     advertiser."""
     check_model(model)
     if not advertiser_exists(active, advertiser_id):
-        raise LookupError_(f"unknown advertiser {advertiser_id!r}")
+        raise RequestRejected(f"unknown advertiser {advertiser_id!r}")
 
 
 def _score_order(model: str) -> list[Column]:

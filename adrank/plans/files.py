@@ -23,12 +23,6 @@ from adrank.sources.staging import read_stage, stage_day
 
 VISITS_HEADER = ["advertiser_id", "product_id", "date", "count"]
 CTR_HEADER = ["advertiser_id", "product_id", "date", "ctr"]
-CTR_REPORT = schemas.T.StructType([
-    schemas.T.StructField("advertiser_id", schemas.T.StringType()),
-    schemas.T.StructField("product_id", schemas.T.StringType()),
-    schemas.T.StructField("date", schemas.T.DateType()),
-    schemas.T.StructField("ctr", schemas.T.DoubleType()),
-])
 
 
 def _ingest(spark: SparkSession, typed: DataFrame, name: str, schema) -> DataFrame:
@@ -115,4 +109,4 @@ def report_export_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = reports.daily_ctr(LogTables(spark, tables_dir).ads_views)
     text = report.withColumn("ctr", F.col("ctr").cast("decimal(38,4)").cast("string"))
     csvfiles.export_sorted(text, path, CTR_HEADER, _report_order())
-    return csvfiles.read_typed(spark, path, CTR_REPORT).orderBy(*_report_order())
+    return csvfiles.read_typed(spark, path, schemas.TOP_CTR_TABLE).orderBy(*_report_order())

@@ -15,17 +15,6 @@ from adrank.session import new_run_folder
 from adrank.sources.logs import LogTables
 from adrank.sources.staging import read_stage, stage_day
 
-TOP_PRODUCTS_SCHEMA = schemas.TOP_PRODUCT_TABLE
-TOP_CTR_SCHEMA = schemas.T.StructType([
-    schemas.T.StructField("advertiser_id", schemas.T.StringType()),
-    schemas.T.StructField("product_id", schemas.T.StringType()),
-    schemas.T.StructField("date", schemas.T.DateType()),
-    schemas.T.StructField("ctr", schemas.T.DoubleType()),
-    schemas.T.StructField("impressions", schemas.T.LongType()),
-    schemas.T.StructField("clicks", schemas.T.LongType()),
-])
-
-
 def _staged(spark: SparkSession, df: DataFrame, name: str, day: dt.date, schema) -> DataFrame:
     root = new_run_folder(spark, name)
     stage_day(df, root, name, day)
@@ -58,7 +47,7 @@ def top_products(spark: SparkSession, tables_dir: str, run_date: dt.date = defau
     t = LogTables(spark, tables_dir)
     day = defaults.data_day(as_date(run_date))
     ranking = R.top_products(t.product_views, ActiveAdvertisers(t.advertisers), k, day)
-    return _staged(spark, ranking, "top_products", day, TOP_PRODUCTS_SCHEMA)
+    return _staged(spark, ranking, "top_products", day, schemas.TOP_PRODUCT_TABLE)
 
 
 def top_ctr(spark: SparkSession, tables_dir: str, run_date: dt.date = defaults.RUN_DATE,
@@ -68,7 +57,7 @@ def top_ctr(spark: SparkSession, tables_dir: str, run_date: dt.date = defaults.R
     t = LogTables(spark, tables_dir)
     day = defaults.data_day(as_date(run_date))
     ranking = R.top_ctr(t.ads_views, ActiveAdvertisers(t.advertisers), k, day)
-    return _staged(spark, ranking, "top_ctr", day, TOP_CTR_SCHEMA)
+    return _staged(spark, ranking, "top_ctr", day, schemas.RANKED_CTR)
 
 
 def top_ctr_zero(spark: SparkSession, tables_dir: str, run_date: dt.date = defaults.RUN_DATE,

@@ -29,7 +29,7 @@ def _lookup_target(t: LogTables, advertiser_id: str | None) -> str:
         return advertiser_id
     busiest = serving.busiest_advertiser(t.top_product_df)
     if busiest is None:
-        raise serving.LookupError_("the most-viewed history is empty; name an advertiser")
+        raise serving.RequestRejected("the most-viewed history is empty; name an advertiser")
     return busiest
 
 

@@ -59,6 +59,12 @@ TOP_CTR_TABLE = T.StructType([
     T.StructField("ctr", T.DoubleType()),
 ])
 
+# A staged CTR ranking: the published columns plus the counts behind the rate.
+RANKED_CTR = T.StructType(TOP_CTR_TABLE.fields + [
+    T.StructField("impressions", T.LongType()),
+    T.StructField("clicks", T.LongType()),
+])
+
 # Both models in one table: the other model's score column is null.
 PUBLISHED = T.StructType([
     T.StructField("model", T.StringType()),
