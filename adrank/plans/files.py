@@ -80,7 +80,7 @@ def csv_append_history(spark: SparkSession, tables_dir: str,
     run appending to one CSV history; read the history back.  The logs are
     parsed once into day partitions, so each run reads only its day."""
     root = new_run_folder(spark, "csv_append_history")
-    t = ingested(spark, LogTables(spark, tables_dir), root)
+    t = ingested(spark, LogTables(spark, tables_dir), root, logs=("product_views",))
     active = ActiveAdvertisers(t.advertisers)
     path = posixpath.join(root, "top_product_history")
     day = as_date(first)

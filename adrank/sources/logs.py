@@ -128,3 +128,13 @@ class IngestedLogs(LogTables):
     @property
     def ads_views(self) -> DataFrame:
         return read_partitioned(self.spark, self.ads_views_path, schemas.ADS_VIEWS)
+
+
+def read_ads_views_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ad-event log from a headed CSV export, bound by name and typed."""
+    return typed_ads_views(read_csv_text(spark, path, schemas.RAW_ADS_VIEWS.fieldNames()))
+
+
+def read_product_views_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The product-view log from a headed CSV export, bound by name and typed."""
+    return typed_product_views(read_csv_text(spark, path, schemas.RAW_PRODUCT_VIEWS.fieldNames()))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.sources import csvfiles, ingest
-from adrank.sources.logs import distinct_advertisers, read_advertiser_csv, read_csv_text, typed_ads_views
+from adrank.sources.logs import (distinct_advertisers, read_ads_views_csv, read_advertiser_csv,
+                                 read_csv_text, typed_ads_views)
 from adrank.sources.staging import read_stage, stage_day
 
 
@@ -117,3 +118,15 @@ def test_ingest_sets_aside_undated_rows(spark, scratch):
     assert [r.seq for r in ingest.read_partitioned(spark, target, schemas.ADS_VIEWS).collect()] == [1]
     assert [r.seq for r in ingest.undated_rows(spark, target, schemas.ADS_VIEWS).collect()] == [2]
     assert {"date=2024-05-01", "date=__HIVE_DEFAULT_PARTITION__"} <= set(os.listdir(target))
+
+
+def test_ad_log_csv_round_trip_keeps_exact_text(spark, scratch):
+    rows = [(1, "A", "p1", "impression ", "2024-05-01"), (2, "A", None, "", "2024-05-01 10:00:00"),
+            (3, "a", " p2", None, None), (4, "A", "p,3", 'say "hi"', "2024-05-02T01:02:03.000001")]
+    path = f"{scratch}/ads_csv"
+    (spark.createDataFrame(rows, schemas.RAW_ADS_VIEWS).select("date", "type", "product_id", "seq", "advertiser_id")
+     .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    got = sorted(tuple(r) for r in read_ads_views_csv(spark, path).collect())
+    assert got == [(1, "A", "p1", "impression ", dt.date(2024, 5, 1)), (2, "A", None, "", dt.date(2024, 5, 1)),
+                   (3, "a", " p2", None, None), (4, "A", "p,3", 'say "hi"', dt.date(2024, 5, 2))]
