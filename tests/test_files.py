@@ -130,3 +130,15 @@ def test_ad_log_csv_round_trip_keeps_exact_text(spark, scratch):
     got = sorted(tuple(r) for r in read_ads_views_csv(spark, path).collect())
     assert got == [(1, "A", "p1", "impression ", dt.date(2024, 5, 1)), (2, "A", None, "", dt.date(2024, 5, 1)),
                    (3, "a", " p2", None, None), (4, "A", "p,3", 'say "hi"', dt.date(2024, 5, 2))]
+
+
+def test_csv_stage_round_trip_replaces_its_day(spark, scratch):
+    d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    df = spark.createDataFrame([(1, "A", " p ", "click", d1), (2, "A", None, "", d2)], schemas.ADS_VIEWS)
+    for _ in range(2):
+        stage_day(df, scratch, "ads_csv", d1, fmt="csv")
+        stage_day(df, scratch, "ads_csv", d2, fmt="csv")
+    one = read_stage(spark, scratch, "ads_csv", schemas.ADS_VIEWS, d1, fmt="csv").collect()
+    assert [tuple(r) for r in one] == [(1, "A", " p ", "click", d1)]
+    both = sorted(tuple(r) for r in read_stage(spark, scratch, "ads_csv", schemas.ADS_VIEWS, fmt="csv").collect())
+    assert both == [(1, "A", " p ", "click", d1), (2, "A", None, "", d2)]
