@@ -50,15 +50,20 @@ def advertiser_list(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("advertiser_id").cast("string").alias("advertiser_id"))
 
 
+def csv_text_reader(spark: SparkSession):
+    """A reader of headed CSV that keeps every value as text: an unquoted
+    empty field is null, a quoted empty one the empty string."""
+    return (spark.read.option("header", True).option("inferSchema", False)
+            .option("nullValue", None).option("emptyValue", ""))
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV with every value as text and bind ``columns`` by name.
 
     LF and CRLF line ends both work, a header-only file gives no rows and
     values such as ``007`` or ``NA`` stay text.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("nullValue", None).option("emptyValue", "")
-          .csv(path))
+    df = csv_text_reader(spark).csv(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}; found {df.columns}")
