@@ -54,10 +54,16 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_history_reads_prune_model_and_day(spark):
     t = tables(spark)
-    history, _ = publishing.run_history(spark, t, "plan")
-    df = history.table("top_ctr_df").where("date = DATE'2024-04-30'")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "model" in plan and "2024-04-30" in plan
+    history, root = publishing.run_history(spark, t, "plan")
+    day = dt.date(2024, 5, 15)
+    publishing.run_day(spark, t, history, root, dt.date(2024, 5, 16), mode="replace")
+    plan = history.table("top_ctr_df", day, day)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "history" in line]
+    # Rows and day markers are both scanned with static partition filters.
+    assert any("kind" in s and "= row)" in s for s in scans) and any("= clear)" in s for s in scans)
+    for scan in scans:
+        filters = scan.split("PartitionFilters:")[1]
+        assert "= top_ctr_df)" in filters and "2024-05-15" in filters
 
 
 def test_no_python_anywhere_in_daily_statistics(spark):
