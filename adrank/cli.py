@@ -7,7 +7,8 @@
 
 ``--history`` is the long-lived history store (created on first use);
 ``--stage`` keeps the daily staged datasets.  Without ``--master`` the
-session uses whatever ``spark-submit`` configured.
+session uses what ``spark-submit`` configured, or ``local[*]`` when run
+directly.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import as_date
@@ -53,7 +55,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(args.master, app_name=f"adrank-{args.command}")
+    master = args.master
+    if master is None and not SparkConf().contains("spark.master"):
+        master = "local[*]"
+    spark = build_session(master, app_name=f"adrank-{args.command}")
     t = LogTables(spark, args.tables)
     if args.command == "daily-run":
         history = RankingHistory(spark, args.history)
