@@ -4,6 +4,8 @@
     python -m adrank backfill  --tables T --history H --first 2024-05-01 --last 2024-05-31 \\
                                --days-per-commit 7 --resume
     python -m adrank export-report --tables T --report visits --out PATH
+    python -m adrank ingest --log ads_views --source INCOMING --out I/ads_views --checkpoint C
+    python -m adrank daily-run --tables T --ingested I --history H --stage S --run-date 2024-05-16
 
 ``--history`` is the long-lived history store (created on first use);
 ``--stage`` keeps the daily staged datasets.  Without ``--master`` the
@@ -14,18 +16,22 @@ directly.
 from __future__ import annotations
 
 import argparse
+import posixpath
 import sys
 
 from pyspark import SparkConf
 from pyspark.sql import functions as F
 
+from adrank import schemas
 from adrank.functions.dates import as_date
 from adrank.operators import reports
 from adrank.plans import publishing
 from adrank.session import build_session
 from adrank.sources import csvfiles
 from adrank.sources.history import RankingHistory
-from adrank.sources.logs import LogTables
+from adrank.sources.logs import IngestedLogs, LogTables
+from adrank.streaming import jobs as streams
+from adrank.streaming.sources import log_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--stage", required=True)
     daily.add_argument("--run-date", required=True)
     daily.add_argument("--mode", choices=["append", "replace"], default="append")
+    daily.add_argument("--ingested", default=None,
+                       help="folder with product_views/ and ads_views/ written by 'ingest'")
+    ing = sub.add_parser("ingest", help="append newly arrived raw log files to a typed, day-partitioned table")
+    ing.add_argument("--log", choices=["product_views", "ads_views"], required=True)
+    ing.add_argument("--source", required=True, help="folder the raw Parquet files arrive in")
+    ing.add_argument("--out", required=True)
+    ing.add_argument("--checkpoint", required=True,
+                     help="the stream's checkpoint; keep one per --out and reuse it on every run")
     back = sub.add_parser("backfill", help="rank and publish every day of a range")
     back.add_argument("--tables", required=True)
     back.add_argument("--history", required=True)
@@ -59,7 +73,16 @@ def main(argv: list[str] | None = None) -> int:
     if master is None and not SparkConf().contains("spark.master"):
         master = "local[*]"
     spark = build_session(master, app_name=f"adrank-{args.command}")
+    if args.command == "ingest":
+        schema = schemas.RAW_PRODUCT_VIEWS if args.log == "product_views" else schemas.RAW_ADS_VIEWS
+        query = streams.ingest_log_query(log_stream(spark, args.source, schema), args.log,
+                                         args.out, args.checkpoint)
+        query.awaitTermination()
+        return 0
     t = LogTables(spark, args.tables)
+    if getattr(args, "ingested", None):
+        t = IngestedLogs(spark, args.tables, posixpath.join(args.ingested, "product_views"),
+                         posixpath.join(args.ingested, "ads_views"))
     if args.command == "daily-run":
         history = RankingHistory(spark, args.history)
         commit = publishing.run_day(spark, t, history, args.stage, as_date(args.run_date), args.mode)
