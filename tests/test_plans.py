@@ -57,7 +57,12 @@ def test_history_reads_prune_model_and_day(spark):
     history, root = publishing.run_history(spark, t, "plan")
     day = dt.date(2024, 5, 15)
     publishing.run_day(spark, t, history, root, dt.date(2024, 5, 16), mode="replace")
-    plan = history.table("top_ctr_df", day, day)._jdf.queryExecution().executedPlan().toString()
+    # Print scan metadata in full; it is cut at 100 characters by default.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = history.table("top_ctr_df", day, day)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "history" in line]
     # Rows and day markers are both scanned with static partition filters.
     assert any("kind" in s and "= row)" in s for s in scans) and any("= clear)" in s for s in scans)
