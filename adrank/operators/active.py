@@ -15,26 +15,31 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A list of ids up to this many rows is broadcast: 2 million ids of 20 to 60
-# bytes stay well under 200 MB on every executor.
+# A list is broadcast when it has at most this many ids and this many bytes
+# of id text: small enough for every executor to hold as a hash table.
 DEFAULT_BROADCAST_MAX_IDS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
 class ActiveAdvertisers:
     """The active-advertiser list, with the join strategy chosen by its size."""
 
-    def __init__(self, ids: DataFrame, broadcast_max_ids: int = DEFAULT_BROADCAST_MAX_IDS):
+    def __init__(self, ids: DataFrame, broadcast_max_ids: int = DEFAULT_BROADCAST_MAX_IDS,
+                 broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES):
         self.ids = ids.select("advertiser_id").where(F.col("advertiser_id").isNotNull())
         self.broadcast_max_ids = broadcast_max_ids
+        self.broadcast_max_bytes = broadcast_max_bytes
         self._small: bool | None = None
 
     @property
     def small(self) -> bool:
-        """Whether the list fits the broadcast bound (counted at most once,
-        and never past the bound)."""
+        """Whether the list fits both broadcast bounds.  Checked once, by one
+        job that never reads more than ``broadcast_max_ids + 1`` ids."""
         if self._small is None:
             bound = self.broadcast_max_ids
-            self._small = self.ids.limit(bound + 1).count() <= bound
+            n, size = self.ids.limit(bound + 1).agg(
+                F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("advertiser_id")), F.lit(0))).first()
+            self._small = n <= bound and size <= self.broadcast_max_bytes
         return self._small
 
     def _side(self) -> DataFrame:

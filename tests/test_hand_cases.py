@@ -161,6 +161,12 @@ def test_results_do_not_depend_on_partitioning(spark, hand):
     assert a == b == c
 
 
+def test_list_over_the_byte_bound_is_not_broadcast(hand):
+    _, _, active = hand
+    assert active.small
+    assert not ActiveAdvertisers(active.ids, broadcast_max_bytes=3).small
+
+
 def test_large_list_takes_the_shuffle_path_with_the_same_result(hand):
     views, ads, active = hand
     shuffled = ActiveAdvertisers(active.ids, broadcast_max_ids=1)
