@@ -3,11 +3,13 @@ force, whether the list is broadcast or joined by shuffle."""
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.operators import rankings as R
 from adrank.operators.active import ActiveAdvertisers
+from adrank.operators.monitoring import ranking_ordinals
 from adrank.sources.logs import typed_ads_views
 
 N = 240_000
@@ -49,3 +51,26 @@ def test_hot_advertiser_ranks_like_brute_force(spark, skewed, bound):
                       for a, p, d, c in duckdb.query_df(ads, "ads", BRUTE_FORCE).fetchall())
     assert got_rows == expected
     assert len([r for r in got_rows if r[0] == "HOT"]) == 40
+
+
+def test_ordinals_span_several_ranges(spark):
+    i = F.col("id")
+    counts = spark.range(0, 6000).select(
+        F.lit("2024-05-01").cast("date").alias("date"),
+        F.concat(F.lit("ADV"), F.lpad((i % 600).cast("string"), 4, "0")).alias("advertiser_id"),
+        F.concat(F.lit("P"), (i % 37).cast("string")).alias("product_id"),
+        (i % 13 + 1).alias("count"))
+    # Keep several sort ranges: adaptive execution would merge this small input into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ranking_ordinals(counts, 5)
+        ranges = got.select("advertiser_id").distinct().count()
+        expected = R.rank_by_views(counts, 5).withColumn(
+            "index", F.row_number().over(Window.partitionBy("date").orderBy(
+                "advertiser_id", F.desc("count"), "product_id")) - 1)
+        assert ranges == 600
+        a = sorted((r["index"], r.advertiser_id, r.product_id) for r in got.collect())
+        b = sorted((r["index"], r.advertiser_id, r.product_id) for r in expected.collect())
+        assert a == b and [x[0] for x in a] == list(range(3000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
