@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,3 +139,21 @@ def stats_document_items(published: DataFrame, as_of: dt.date, days: int = 7,
         F.row_number().over(Window.orderBy(F.desc("score"), F.asc("advertiser_id"))).alias("position"),
         F.to_json(F.struct(F.col("advertiser_id").alias(FIELD_UNION_ID), "score")).alias("item"))
     return m1.unionByName(m2).unionByName(m3)
+
+
+def stats_document(items: DataFrame, max_items: int = 100_000) -> str:
+    """The statistics document as one JSON text, for a caller that must hand
+    it over whole (as the service does).
+
+    Only the item rows of :func:`stats_document_items` reach the driver, and
+    never more than ``max_items + 1`` of them: a larger document raises
+    instead of loading the driver.
+    """
+    bounded = items.limit(max_items + 1).collect()
+    if len(bounded) > max_items:
+        raise ValueError(f"the statistics document has more than {max_items} items")
+    sections = {SECTION_ADVERTISERS: [], SECTION_VOLUME: [], SECTION_UNION: []}
+    ordered = sorted(bounded, key=lambda r: (r.section, r.position is None, r.position or 0, r.item))
+    for row in ordered:
+        sections[row.section].append(json.loads(row.item))
+    return json.dumps(sections, ensure_ascii=False)
