@@ -45,27 +45,34 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
+    """The folder all executors can reach, as named by ``spark.checkpoint.dir``
+    (or, failing that, by ``SparkContext.setCheckpointDir``).
 
     On a cluster the setting must name shared storage (HDFS, S3, ...); a
     machine-local folder would be lost with its executor.  Only a local-mode
-    session without the setting gets a private temporary folder.
+    session without either setting gets a private temporary folder, the same
+    one for the whole application.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = posixpath.dirname(current.rstrip("/"))
-    if not base:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "before running adrank jobs on a cluster")
-        base = tempfile.mkdtemp(prefix="adrank-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(posixpath.join(base, "checkpoints"))
+    if base:
+        return base
+    app = sc.applicationId
+    if app in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[app]
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not _is_local(spark):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "before running adrank jobs on a cluster")
+    base = _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="adrank-")
+    sc.setCheckpointDir(posixpath.join(base, "checkpoints"))
     return base
 
 
