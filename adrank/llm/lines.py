@@ -29,7 +29,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
         *DOC, "line", F.xxhash64("value", F.length("value")).alias("name"), (F.length("value") + 1).alias("size"))
     rows = keep(rows, "lines")
-    again = rows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name")
+    # Written first, so that the join's hot partitions are plain rows that Spark can split.
+    again = keep(rows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name"), "repeated")
     return rows.join(again, "name").select(*DOC, "line", "name", "size")
 
 
@@ -67,8 +68,8 @@ def earlier_runs(docs: DataFrame, min_chars: int) -> DataFrame:
                 ranked.select(*DOC, "line", F.col("name").alias("last")).alias("t"),
                 _matches("t") & (F.col("s.line") + F.col("s.need") - reach == F.col("t.line"))
             ).select("s.*", "t.last")
-        first = named.groupBy("need", "name", "last").agg(
-            F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+        first = keep(named.groupBy("need", "name", "last").agg(
+            F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "first-runs")
         later = named.join(first, ["need", "name", "last"]).where(place != F.col("first")).select(*DOC, "line", "need")
         found = later if found is None else found.unionByName(later)
         if 2 * reach <= longest:
