@@ -173,10 +173,11 @@ def repeated_stretches(docs: DataFrame, length: int = 35, run: int = 12, bits: i
     codes = docs.sparkSession.sparkContext.broadcast(seed_codes(docs, length, run, bits))
     found = keep(anchor_table(docs, length, run, codes), "anchors")
     whole, border = found.where("size(windows) = 0"), found.where("size(windows) > 0")
-    recurring = whole.groupBy("gram", "around").agg(F.count("*").alias("times")).where("times > 1")
+    # Written first, so that the joins' hot partitions are plain rows that Spark can split.
+    recurring = keep(whole.groupBy("gram", "around").agg(F.count("*").alias("times")).where("times > 1"), "recurring")
     inside = whole.join(recurring, ["gram", "around"]).select("id", "body", "start", "n")
     single = border.select("gram", "id", "body", "start", F.posexplode("windows").alias("nth", "window"))
-    again = single.groupBy("gram", "window").agg(F.count("*").alias("times")).where("times > 1")
+    again = keep(single.groupBy("gram", "window").agg(F.count("*").alias("times")).where("times > 1"), "windows")
     edges = single.join(again, ["gram", "window"]).select(
         "id", "body", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n"))
     return (inside.unionByName(edges).groupBy("id", "body")
