@@ -168,20 +168,20 @@ def seed_codes(docs: DataFrame, length: int, run: int, bits: int) -> np.ndarray:
 
 def repeated_stretches(docs: DataFrame, length: int = 35, run: int = 12, bits: int = 24) -> DataFrame:
     """``id, body, stretches``: where windows of ``length`` words lie that start elsewhere
-    too, as an array of (first window's start, number of windows).  ``docs`` has ``id``,
-    ``body`` (a hash of the text) and ``text``."""
+    too, as an array of first window's start * 2**32 + number of windows.  ``docs`` has
+    ``id``, ``body`` (a hash of the text) and ``text``."""
     codes = docs.sparkSession.sparkContext.broadcast(seed_codes(docs, length, run, bits))
     found = keep(anchor_table(docs, length, run, codes), "anchors")
     whole, border = found.where("size(windows) = 0"), found.where("size(windows) > 0")
     # Written first, so that the joins' hot partitions are plain rows that Spark can split.
     recurring = keep(whole.groupBy("gram", "around").agg(F.count("*").alias("times")).where("times > 1"), "recurring")
-    inside = whole.join(recurring, ["gram", "around"]).select("id", "body", "start", "n")
-    single = border.select("gram", "id", "body", "start", F.posexplode("windows").alias("nth", "window"))
+    stretch = lambda start, n: (F.shiftleft(start.cast("long"), 32) + n).alias("stretch")
+    inside = whole.join(recurring, ["gram", "around"]).select("id", "body", stretch(F.col("start"), F.col("n")))
+    single = border.select("gram", "id", "body", "start", F.posexplode("windows").alias("nth", "window")).select(
+        "gram", "window", "id", "body", (F.col("start") + F.col("nth")).alias("start"))
     again = keep(single.groupBy("gram", "window").agg(F.count("*").alias("times")).where("times > 1"), "windows")
-    edges = single.join(again, ["gram", "window"]).select(
-        "id", "body", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n"))
-    return (inside.unionByName(edges).groupBy("id", "body")
-            .agg(F.collect_list(F.struct("start", "n")).alias("stretches")))
+    edges = single.join(again, ["gram", "window"]).select("id", "body", stretch(F.col("start"), F.lit(1)))
+    return inside.unionByName(edges).groupBy("id", "body").agg(F.collect_list("stretch").alias("stretches"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 35) -> DataFrame:
@@ -209,7 +209,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                     words = (text or "").encode("utf-8", "replace").split()
                     drop = np.zeros(len(words) + 1, np.int64)
                     if stretches.is_valid:
-                        start, n = (stretches.values.field(f).to_numpy() for f in ("start", "n"))
+                        start, n = np.divmod(stretches.values.to_numpy(), 1 << 32)
                         np.add.at(drop, start, 1)
                         np.subtract.at(drop, start + n + length - 1, 1)
                     covered = np.cumsum(drop[:-1]) > 0
