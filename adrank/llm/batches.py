@@ -71,10 +71,15 @@ def small(frame: DataFrame, rows: int) -> DataFrame:
 def class_sample(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of each non-null label, chosen by a hash of the key.
 
-    Only keys and labels are ranked; the chosen keys are joined back to the rows.
+    A label's share of hashes is cut to about twice as many keys as needed before they
+    are ranked, so ranking a frequent label stays small; the keys chosen are joined back.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (rows.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, label)
+    known = (rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+             .select(key, F.col(label).alias("_label"), F.xxhash64(key).alias("_hash")))
+    sizes = known.groupBy("_label").agg(F.count("*").alias("_size"))
+    share = F.pmod("_hash", F.lit(1 << 40)) * F.col("_size") <= F.lit(float(1 << 40)) * (2 * per_class + 50)
+    order = Window.partitionBy("_label").orderBy("_hash", key)
+    chosen = (known.join(small(sizes, 10_000), "_label").where(share)
               .withColumn("_nth", F.row_number().over(order))
               .where(F.col("_nth") <= per_class).select(key).distinct())
     return rows.join(F.broadcast(chosen), key, "left_semi")

@@ -122,17 +122,20 @@ def fit_machine(positive: list[str], negative: list[str], cost: float = 10.0) ->
     landmarks = (positive[::step[0]] + negative[::step[1]])[:2 * LANDMARKS]
     buckets, weights = subsequences(landmarks)
     weights = weights / np.maximum(np.sqrt((weights * weights).sum(axis=1, keepdims=True)), 1e-9)
-    basis = np.zeros((BUCKETS, len(landmarks)), np.float32)
-    np.add.at(basis, (buckets, np.arange(len(landmarks))[:, None]), weights)
+    # Only subsequences of some landmark have a row; the first row, of zeros, is all others'.
+    used = np.unique(buckets)
+    row = np.zeros(BUCKETS, np.int32)
+    row[used] = np.arange(1, len(used) + 1)
+    basis = np.zeros((len(used) + 1, len(landmarks)), np.float32)
+    np.add.at(basis, (row[buckets], np.arange(len(landmarks))[:, None]), weights)
 
     def kernel(rows: list[str]) -> np.ndarray:
         out = np.empty((len(rows), len(landmarks)))
         for at in range(0, len(rows), 256):
             own, w = subsequences(rows[at:at + 256])
             norm = np.maximum(np.sqrt((w * w).sum(axis=1, keepdims=True)), 1e-9)
-            for i, (b, v) in enumerate(zip(own, w / norm), at):
-                used = v > 0
-                out[i] = v[used] @ basis[b[used]]
+            for i, (b, v) in enumerate(zip(row[own], w / norm), at):
+                out[i] = v[b > 0] @ basis[b[b > 0]]
         return out
 
     values, vectors = np.linalg.eigh(kernel(landmarks))
@@ -149,7 +152,9 @@ def fit_machine(positive: list[str], negative: list[str], cost: float = 10.0) ->
         if np.allclose(new, u, atol=1e-7):
             break
         u = new
-    return ToxicityModel((basis @ (whiten @ u[:-1])).astype(np.float32), float(u[-1]), 1.0, 0.0)
+    folded = np.zeros(BUCKETS, np.float32)
+    folded[used] = basis[1:] @ (whiten @ u[:-1])
+    return ToxicityModel(folded, float(u[-1]), 1.0, 0.0)
 
 
 def fit_documents(toxic: list[str], clean: list[str], rounds: int = 3, negatives: int = 4000) -> ToxicityModel:
