@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,19 +140,22 @@ def stats_document_items(published: DataFrame, as_of: dt.date, days: int = 7,
     return m1.unionByName(m2).unionByName(m3)
 
 
-def stats_document(items: DataFrame, max_items: int = 100_000) -> str:
-    """The statistics document as one JSON text, for a caller that must hand
-    it over whole (as the service does).
-
-    Only the item rows of :func:`stats_document_items` reach the driver, and
-    never more than ``max_items + 1`` of them: a larger document raises
-    instead of loading the driver.
-    """
-    bounded = items.limit(max_items + 1).collect()
-    if len(bounded) > max_items:
-        raise ValueError(f"the statistics document has more than {max_items} items")
-    sections = {SECTION_ADVERTISERS: [], SECTION_VOLUME: [], SECTION_UNION: []}
-    ordered = sorted(bounded, key=lambda r: (r.section, r.position is None, r.position or 0, r.item))
-    for row in ordered:
-        sections[row.section].append(json.loads(row.item))
-    return json.dumps(sections, ensure_ascii=False)
+def recommendation_churn(published: DataFrame) -> DataFrame:
+    """Products kept, added and dropped between an advertiser's ranking of a
+    day and its latest earlier one, per model.
+
+    Rerun copies and null products do not count; a day of null products only
+    has an empty set.  A day's set holds at most the ranking depth (times the
+    reruns), so it travels as one array."""
+    days = Window.partitionBy("model", "advertiser_id").orderBy("date")
+    sets = (published.groupBy("model", "advertiser_id", "date")
+            .agg(F.collect_set("product_id").alias("now"))
+            .withColumn("before", F.lag("now").over(days))
+            .withColumn("previous_date", F.lag("date").over(days))
+            .where(F.col("previous_date").isNotNull()))
+    size = lambda c: F.size(c).cast("bigint")
+    return sets.select(
+        "model", "advertiser_id", "date", "previous_date",
+        size(F.array_intersect("now", "before")).alias("kept"),
+        size(F.array_except("now", "before")).alias("added"),
+        size(F.array_except("before", "now")).alias("dropped"))

@@ -11,6 +11,7 @@ RUN_DATE = dt.date(2024, 5, 16)
 STAGE_DAY = dt.date(2024, 5, 15)
 SNAPSHOT_DAYS = (dt.date(2024, 5, 14), dt.date(2024, 5, 15))
 AS_OF = dt.date(2024, 5, 1)
+SERVE_DATE = dt.date(2024, 5, 2)  # publishes the day after the stored history ends
 RANGE_FIRST = dt.date(2024, 5, 1)
 RANGE_LAST = dt.date(2024, 5, 31)
 LOOKBACK_DAYS = 7

@@ -11,8 +11,9 @@ from adrank import schemas
 from adrank.functions.dates import as_date
 from adrank.operators import serving, stats
 from adrank.operators.active import ActiveAdvertisers
-from adrank.operators.rankings import as_published
+from adrank.operators.rankings import as_published, on_days
 from adrank.plans import defaults
+from adrank.plans.publishing import rankings_of, run_day, run_history
 from adrank.sources.logs import LogTables
 
 # Model names a request may carry: the two published ones and one the
@@ -177,3 +178,30 @@ def recommendation_rows_per_day(spark: SparkSession, tables_dir: str) -> DataFra
 def model_union_products_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct products of both models per advertiser and day."""
     return stats.model_union_products_per_day(_published(LogTables(spark, tables_dir)))
+
+
+def serve_published_history(spark: SparkSession, tables_dir: str,
+                            run_date: dt.date = defaults.SERVE_DATE) -> DataFrame:
+    """Run the daily job, then look up every active advertiser's recent
+    rankings of both models in the store it published to."""
+    t = LogTables(spark, tables_dir)
+    history, root = run_history(spark, t, "serve_published_history")
+    run_day(spark, t, history, root, run_date)
+    return serving.history_batch(history.rows(), ActiveAdvertisers(t.advertisers), as_date(run_date))
+
+
+def stats_published_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every day of a month to the store, existing rows kept, then
+    report the service's statistics from it."""
+    t = LogTables(spark, tables_dir)
+    history, _ = run_history(spark, t, "stats_published_history")
+    first, last = defaults.RANGE_FIRST, defaults.RANGE_LAST
+    history.append(rankings_of(on_days(t.product_views, first, last), on_days(t.ads_views, first, last),
+                               ActiveAdvertisers(t.advertisers)), run=f"catch-up-{last.isoformat()}")
+    return stats.stats_summary(history.rows(), last + dt.timedelta(days=1))
+
+
+def recommendation_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each advertiser's recommended products changed from one published
+    day to the next, per model."""
+    return stats.recommendation_churn(_published(LogTables(spark, tables_dir)))

@@ -142,3 +142,13 @@ def test_csv_stage_round_trip_replaces_its_day(spark, scratch):
     assert [tuple(r) for r in one] == [(1, "A", " p ", "click", d1)]
     both = sorted(tuple(r) for r in read_stage(spark, scratch, "ads_csv", schemas.ADS_VIEWS, fmt="csv").collect())
     assert both == [(1, "A", " p ", "click", d1), (2, "A", None, "", d2)]
+
+
+def test_ingesting_again_drops_days_that_the_log_lost(spark, scratch):
+    from adrank.sources import ingest
+    log = spark.createDataFrame([(1, "A", "p", "2024-05-01"), (2, "A", "p", "2024-05-02")],
+                                "seq long, advertiser_id string, product_id string, date string")
+    log = log.withColumn("date", log.date.cast("date"))
+    for rows in (log, log.where("seq = 1")):
+        ingest.write_partitioned(rows, f"{scratch}/log")
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/log").collect()] == [1]
