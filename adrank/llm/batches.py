@@ -68,6 +68,19 @@ def small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
 
 
+def join_results(docs: DataFrame, key: str, text: str, found: DataFrame, value: str) -> DataFrame:
+    """``docs`` with the column ``value`` of ``found`` (``id``, ``body``, ``value``), which
+    has at most one row per document: its key and the hash of its text.
+
+    ``found`` is the small side: each partition of it is hashed and texts are not sorted.
+    Names begin with two underscores, apart from those of ``docs``.
+    """
+    named = found.select(F.col("id").alias("__id"), F.col("body").alias("__body"), value)
+    return docs.withColumn("__hash", F.xxhash64(text)).join(
+        named.hint("shuffle_hash"),
+        F.col(key).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__body")), "left")
+
+
 def class_sample(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of each non-null label, chosen by a hash of the key.
 
@@ -82,7 +95,7 @@ def class_sample(rows: DataFrame, key: str, label: str, per_class: int) -> DataF
     chosen = (known.join(small(sizes, 10_000), "_label").where(share)
               .withColumn("_nth", F.row_number().over(order))
               .where(F.col("_nth") <= per_class).select(key).distinct())
-    return rows.join(F.broadcast(chosen), key, "left_semi")
+    return rows.where(F.col(label).isNotNull()).join(F.broadcast(chosen), key, "left_semi")
 
 
 def fold(key: str, folds: int) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from adrank.llm.batches import keep
+from adrank.llm.batches import join_results, keep
 
 DOC = ["id", "body"]
 
@@ -106,20 +106,19 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     own = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
     one_each = own.where("text is not null")
     gone = maximal_runs(earlier_runs(one_each, min_chars).distinct()).groupBy(*DOC).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_runs"))
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__runs"))
     all_lines = F.split(text, "\n")
-    joined = docs.withColumn("_body", F.xxhash64(text)).join(
-        gone.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("id")) & (F.col("_body") == F.col("body")), "left"
-    ).withColumn("_lines", F.when(F.col("_runs").isNotNull(), all_lines))
+    joined = join_results(docs, key, text, gone, "__runs").withColumn(
+        "__lines", F.when(F.col("__runs").isNotNull(), all_lines))
     # What stays: the lines before each removed run, and those after the last one.
     kept = F.expr("""array_join(concat(
-        flatten(transform(_runs, (r, i) -> slice(_lines, if(i = 0, 0, _runs[greatest(i - 1, 0)].end) + 1,
-                                                 r.start - if(i = 0, 0, _runs[greatest(i - 1, 0)].end)))),
-        slice(_lines, element_at(_runs, -1).end + 1, size(_lines))), '\n')""")
-    removed = F.expr("aggregate(_runs, 0L, (n, r) -> n + r.end - r.start)")
+        flatten(transform(__runs, (r, i) -> slice(__lines, if(i = 0, 0, __runs[greatest(i - 1, 0)].end) + 1,
+                                                 r.start - if(i = 0, 0, __runs[greatest(i - 1, 0)].end)))),
+        slice(__lines, element_at(__runs, -1).end + 1, size(__lines))), '\n')""")
+    removed = F.expr("aggregate(__runs, 0L, (n, r) -> n + r.end - r.start)")
     counted = F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"))) + 1
     return joined.select(
-        *[F.when(F.col("_runs").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`")
+        *[F.when(F.col("__runs").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`")
           for c in docs.columns],
         F.coalesce(counted, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"))

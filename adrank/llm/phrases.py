@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from adrank.llm.batches import keep, small
+from adrank.llm.batches import join_results, keep, small
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Terms by which a phrase is looked up.
@@ -72,7 +72,7 @@ def aligned(docs: DataFrame, lookup: DataFrame, slop: int = 0) -> DataFrame:
                 .where("n = terms and start >= 0").select("id", "body", "window", "start"))
     near = Window.partitionBy("id", "body", "window").orderBy("start").rangeBetween(0, slop)
     met = F.bit_count(F.bit_or(F.expr("shiftleft(1L, nth)")).over(near))
-    return found.where(met == F.col("terms")).select("id", "body", "window", "start").distinct()
+    return found.withColumn("met", met).where("met = terms").select("id", "body", "window", "start").distinct()
 
 
 def indexed(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -106,19 +106,17 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     own, windows = indexed(docs, key, text), keep(phrase_windows(items, item_key, item_text, length), "windows")
     lookup = keep(rarest_terms(own, windows), "lookup")
     candidates = (aligned(own, lookup).join(small(windows, BROADCAST_ROWS), "window").groupBy("id", "body")
-                  .agg(F.sort_array(F.collect_set(F.struct("start", "phrase", "items"))).alias("_found")))
-    joined = docs.withColumn("_body", F.xxhash64(text)).join(
-        candidates.hint("shuffle_hash"),
-        F.col(key).eqNullSafe(F.col("id")) & (F.col("_body") == F.col("body")), "left")
-    exact = F.expr("filter(_found, f -> slice(_words, f.start + 1, size(f.phrase)) = f.phrase)")
+                  .agg(F.sort_array(F.collect_set(F.struct("start", "phrase", "items"))).alias("__found")))
+    joined = join_results(docs, key, text, candidates, "__found")
+    exact = F.expr("filter(__found, f -> slice(__words, f.start + 1, size(f.phrase)) = f.phrase)")
     # Hits in order of their start: each adds the words beyond where the last one ended.
-    hit = F.expr("""aggregate(_exact, struct(0 as n, 0 as upto), (a, f) -> struct(
+    hit = F.expr("""aggregate(__exact, struct(0 as n, 0 as upto), (a, f) -> struct(
         a.n + greatest(0, f.start + size(f.phrase) - greatest(f.start, a.upto)) as n,
         greatest(a.upto, f.start + size(f.phrase)) as upto)).n""")
-    out = (joined.withColumn("_words", words(text)).withColumn("_exact", exact)
-           .withColumn("n_words", F.coalesce(F.size("_words"), F.lit(0)).cast("long"))
+    out = (joined.withColumn("__words", words(text)).withColumn("__exact", exact)
+           .withColumn("n_words", F.coalesce(F.size("__words"), F.lit(0)).cast("long"))
            .withColumn("n_hit", F.coalesce(hit, F.lit(0)).cast("long"))
-           .withColumn("items", F.coalesce(F.expr("array_sort(array_distinct(flatten(_exact.items)))"),
+           .withColumn("items", F.coalesce(F.expr("array_sort(array_distinct(flatten(__exact.items)))"),
                                            F.array().cast("array<string>"))))
     return out.select(*docs.columns, F.greatest("n_words", F.lit(0)).alias("n_words"), "n_hit", "items",
                       ((F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
