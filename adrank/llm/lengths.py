@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from adrank.llm.batches import keep
+
 # Lengths are summed in blocks, so that no task orders the whole histogram.
 BLOCK = 1024
 
@@ -22,8 +24,9 @@ def length_histogram(docs: DataFrame, length: str = "n_tokens") -> DataFrame:
     length).  Null lengths count as 0; repeated rows count each; an empty table has
     no rows.
     """
-    counts = (docs.select(F.coalesce(F.col(length), F.lit(0)).cast("long").alias("n_tokens"))
-              .groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Written first: texts are encoded once, though the counts are used twice.
+    counts = (keep(docs.select(F.coalesce(F.col(length), F.lit(0)).cast("long").alias("n_tokens"))
+                   .groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "length-counts")
               .withColumn("_block", F.floor(F.col("n_tokens") / BLOCK)))
     tokens = F.col("n_tokens") * F.col("n_docs")
     later = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
