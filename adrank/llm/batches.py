@@ -15,6 +15,8 @@ from adrank.session import new_run_folder
 
 # Text handed to Python code at once; a longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+# Rows of 64 flags each that are sent to all executors to tell which documents to join.
+FLAG_ROWS = 1 << 18
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -72,13 +74,23 @@ def join_results(docs: DataFrame, key: str, text: str, found: DataFrame, value:
     """``docs`` with the column ``value`` of ``found`` (``id``, ``body``, ``value``), which
     has at most one row per document: its key and the hash of its text.
 
-    ``found`` is the small side: each partition of it is hashed and texts are not sorted.
-    Names begin with two underscores, apart from those of ``docs``.
+    Only documents that may have a row in ``found`` are shuffled.  They are told by
+    ``FLAG_ROWS`` * 64 flags, one for all texts whose hashes end alike, so the more
+    documents were found, the more others take part in the join in vain.  ``found`` is the
+    small side: each partition of it is hashed and texts are not sorted.  Names begin with
+    two underscores, apart from those of ``docs``.
     """
-    named = found.select(F.col("id").alias("__id"), F.col("body").alias("__body"), value)
-    return docs.withColumn("__hash", F.xxhash64(text)).join(
-        named.hint("shuffle_hash"),
-        F.col(key).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__body")), "left")
+    found = keep(found.select(F.col("id").alias("__id"), F.col("body").alias("__body"), value), "results")
+    row = lambda body: F.shiftright(body, 6).bitwiseAND(F.lit(FLAG_ROWS - 1)).alias("__row")
+    flag = lambda body: F.expr(f"shiftleft(1L, cast({body} & 63 as int))")
+    flags = found.groupBy(row("__body")).agg(F.bit_or(flag("__body")).alias("__flags"))
+    hashed = docs.withColumn("__hash", F.xxhash64(text)).withColumn("__row", row("__hash"))
+    marked = hashed.join(F.broadcast(flags), "__row", "left")
+    maybe = F.coalesce(F.col("__flags").bitwiseAND(flag("__hash")) != 0, F.lit(False))
+    matched = marked.where(maybe).join(
+        found.hint("shuffle_hash"),
+        F.col(key).eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__body")), "left").drop("__id", "__body")
+    return matched.unionByName(marked.where(~maybe), allowMissingColumns=True)
 
 
 def class_sample(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from adrank.llm.batches import keep, slices
+from adrank.llm.batches import join_results, keep, slices
 
 # Rolling hashes are sums of byte values times powers of an odd number, modulo 2**64.
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -81,7 +81,6 @@ def blocks(words: list[bytes], length: int):
         yield start, at, words[start:at + BLOCK_WORDS + 2 * length]
 
 
-
 def seeds(words: list[bytes], length: int, run: int) -> tuple[np.ndarray, ...]:
     """The anchors of a text, each with the windows that chose it: the first window's
     start, the number of windows, the hash of the anchor, that of all words in those
@@ -195,10 +194,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """
     own = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
     found = repeated_stretches(own, length)
-    matched = own.alias("d").join(
-        found.hint("shuffle_hash").alias("f"),
-        F.col("d.id").eqNullSafe(F.col("f.id")) & (F.col("d.body") == F.col("f.body")), "left"
-    ).select("d.id", "d.text", "f.stretches")
+    matched = join_results(docs.select(key, text), key, text, found, "stretches").select(
+        F.col(key).alias("id"), F.col(text).alias("text"), "stretches")
     kind = docs.schema[key].dataType.simpleString()
 
     def remove(batches):
