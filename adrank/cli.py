@@ -6,6 +6,9 @@
     python -m adrank export-report --tables T --report visits --out PATH
     python -m adrank ingest --log ads_views --source INCOMING --out I/ads_views --checkpoint C
     python -m adrank daily-run --tables T --ingested I --history H --stage S --run-date 2024-05-16
+    python -m adrank daily-run --csv --rename ads_views.date=dates --tables T ...
+    python -m adrank lookup --tables T --history H --model top_ctr_df --advertiser ID --as-of 2024-05-16
+    python -m adrank stats --history H --as-of 2024-05-16 --out PATH
 
 ``--history`` is the long-lived history store (created on first use);
 ``--stage`` keeps the daily staged datasets.  Without ``--master`` the
@@ -24,12 +27,13 @@ from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import as_date
-from adrank.operators import reports
+from adrank.operators import reports, serving, stats
+from adrank.operators.active import ActiveAdvertisers
 from adrank.plans import publishing
 from adrank.session import build_session
 from adrank.sources import csvfiles
 from adrank.sources.history import RankingHistory
-from adrank.sources.logs import IngestedLogs, LogTables
+from adrank.sources.logs import CsvLogs, IngestedLogs, LogTables
 from adrank.streaming import jobs as streams
 from adrank.streaming.sources import log_stream
 
@@ -46,6 +50,20 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--mode", choices=["append", "replace"], default="append")
     daily.add_argument("--ingested", default=None,
                        help="folder with product_views/ and ads_views/ written by 'ingest'")
+    daily.add_argument("--csv", action="store_true", help="the tables folder holds headed <table>.csv files")
+    daily.add_argument("--rename", action="append", default=[], metavar="TABLE.COLUMN=NAME",
+                       help="a CSV column's name in the file, where it differs")
+    look = sub.add_parser("lookup", help="print an advertiser's published recommendations as JSON lines")
+    look.add_argument("--tables", required=True)
+    look.add_argument("--history", required=True)
+    look.add_argument("--model", required=True)
+    look.add_argument("--advertiser", required=True)
+    look.add_argument("--as-of", required=True)
+    look.add_argument("--days", type=int, default=None, help="all rankings of so many past days, not yesterday's")
+    stat = sub.add_parser("stats", help="write the statistics of the published history as JSON lines")
+    stat.add_argument("--history", required=True)
+    stat.add_argument("--as-of", required=True)
+    stat.add_argument("--out", required=True)
     ing = sub.add_parser("ingest", help="append newly arrived raw log files to a typed, day-partitioned table")
     ing.add_argument("--log", choices=["product_views", "ads_views"], required=True)
     ing.add_argument("--source", required=True, help="folder the raw Parquet files arrive in")
@@ -67,6 +85,27 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _renamed(pairs: list[str]) -> dict[str, dict[str, str]]:
+    out: dict[str, dict[str, str]] = {}
+    for pair in pairs:
+        column, _, name = pair.partition("=")
+        table, _, column = column.partition(".")
+        if not (table and column and name):
+            raise ValueError(f"--rename takes TABLE.COLUMN=NAME, not {pair!r}")
+        out.setdefault(table, {})[column] = name
+    return out
+
+
+def _lookup(spark, args) -> None:
+    active = ActiveAdvertisers(LogTables(spark, args.tables).advertisers)
+    serving.check_model(args.model)
+    rows = RankingHistory(spark, args.history).rows().where(F.col("model") == args.model)
+    request = (rows, args.model, args.advertiser, as_date(args.as_of), active)
+    found = serving.recommendations(*request) if args.days is None else serving.ranking_history(*request, args.days)
+    for row in found.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(row[0])
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     master = args.master
@@ -79,7 +118,16 @@ def main(argv: list[str] | None = None) -> int:
                                          args.out, args.checkpoint)
         query.awaitTermination()
         return 0
+    if args.command == "lookup":
+        _lookup(spark, args)
+        return 0
+    if args.command == "stats":
+        history = RankingHistory(spark, args.history)
+        stats.stats_summary(history.rows(), as_date(args.as_of)).write.mode("errorifexists").json(args.out)
+        return 0
     t = LogTables(spark, args.tables)
+    if getattr(args, "csv", False):
+        t = CsvLogs(spark, args.tables, _renamed(args.rename))
     if getattr(args, "ingested", None):
         t = IngestedLogs(spark, args.tables, posixpath.join(args.ingested, "product_views"),
                          posixpath.join(args.ingested, "ads_views"))

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adrank.sources.logs import read_csv_text
+from adrank.sources.logs import DOUBLED, read_csv_text
 
 _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    "escape": DOUBLED,
+    # Values may hold line breaks, so one task reads a whole file.
+    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -53,5 +56,5 @@ def export_sorted(df: DataFrame, path: str, header: list[str], order: list) -> N
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV written by this module, binding columns by name."""
-    text = read_csv_text(spark, path, [f.name for f in schema.fields])
+    text = read_csv_text(spark, path, [f.name for f in schema.fields], escape=DOUBLED)
     return text.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

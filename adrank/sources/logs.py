@@ -50,24 +50,38 @@ def advertiser_list(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("advertiser_id").cast("string").alias("advertiser_id"))
 
 
-def csv_text_reader(spark: SparkSession):
+# What stands before a quote inside a quoted value: Spark's own exports have a
+# backslash by default, most other programs double the quote.
+BACKSLASH, DOUBLED = "\\", '"'
+
+
+def csv_text_reader(spark: SparkSession, line_breaks: bool = True, escape: str = BACKSLASH):
     """A reader of headed CSV that keeps every value as text: an unquoted
-    empty field is null, a quoted empty one the empty string."""
+    empty field is null, a quoted empty one the empty string.
+
+    Values may hold line breaks, so a file is read by one task; with
+    ``line_breaks=False`` they may not, and Spark splits large files.
+    """
     return (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", None).option("emptyValue", ""))
+            .option("nullValue", None).option("emptyValue", "")
+            .option("escape", escape).option("multiLine", line_breaks))
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str],
+                  renamed: dict[str, str] | None = None, line_breaks: bool = True,
+                  escape: str = BACKSLASH) -> DataFrame:
     """Read a headed CSV with every value as text and bind ``columns`` by name.
 
-    LF and CRLF line ends both work, a header-only file gives no rows and
-    values such as ``007`` or ``NA`` stay text.
+    ``renamed`` gives the file's name of a column where it differs.  LF and
+    CRLF line ends both work, a header-only file gives no rows and values
+    such as ``007`` or ``NA`` stay text.
     """
-    df = csv_text_reader(spark).csv(path)
-    missing = [c for c in columns if c not in df.columns]
+    df = csv_text_reader(spark, line_breaks, escape).csv(path)
+    named = {c: (renamed or {}).get(c, c) for c in columns}
+    missing = [c for c in named.values() if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}; found {df.columns}")
-    return df.select([F.col(c).cast("string").alias(c) for c in columns])
+    return df.select([F.col(f"`{name}`").cast("string").alias(c) for c, name in named.items()])
 
 
 def read_advertiser_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -115,6 +129,32 @@ class LogTables:
         return _bind(self.raw(schemas.TOP_CTR), schemas.TOP_CTR_TABLE)
 
 
+class CsvLogs(LogTables):
+    """The logs and the advertiser list from headed CSV, ``<folder>/<name>.csv``.
+
+    ``renamed`` maps a table's name to the file's names of its columns where
+    they differ, such as ``{"ads_views": {"date": "dates"}}``.  Quotes inside
+    quoted values are doubled unless ``escape`` says otherwise.
+    """
+
+    COLUMNS = {"product_views": schemas.RAW_PRODUCT_VIEWS, "ads_views": schemas.RAW_ADS_VIEWS,
+               "advertiser_ids": schemas.ADVERTISER_IDS, schemas.TOP_PRODUCT: schemas.TOP_PRODUCT_TABLE,
+               schemas.TOP_CTR: schemas.TOP_CTR_TABLE}
+
+    def __init__(self, spark: SparkSession, folder: str,
+                 renamed: dict[str, dict[str, str]] | None = None, line_breaks: bool = True,
+                 escape: str = DOUBLED):
+        super().__init__(spark, folder)
+        self.renamed = renamed or {}
+        self.line_breaks = line_breaks
+        self.escape = escape
+
+    def raw(self, name: str) -> DataFrame:
+        path = posixpath.join(self.folder.rstrip("/"), f"{name}.csv")
+        return read_csv_text(self.spark, path, self.COLUMNS[name].fieldNames(),
+                             self.renamed.get(name), self.line_breaks, self.escape)
+
+
 class IngestedLogs(LogTables):
     """The same tables, with both logs read from day-partitioned copies made
     by :func:`adrank.sources.ingest.write_partitioned`: a filter on ``date``

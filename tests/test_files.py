@@ -152,3 +152,13 @@ def test_ingesting_again_drops_days_that_the_log_lost(spark, scratch):
     for rows in (log, log.where("seq = 1")):
         ingest.write_partitioned(rows, f"{scratch}/log")
     assert [r.seq for r in spark.read.parquet(f"{scratch}/log").collect()] == [1]
+
+
+def test_csv_keeps_quotes_backslashes_and_line_breaks(spark, scratch):
+    """Made-up ids with everything that CSV treats specially."""
+    ids = ['a"b', '"', "a,b", "line\nbreak", "line\r\nbreak", "back\\", 'back\\"quote', " padded ", "", None, "NA", "007"]
+    rows = [(i, f"p{n}", dt.date(2024, 5, 1), n) for n, i in enumerate(ids)]
+    path = f"{scratch}/odd"
+    csvfiles.write_snapshot(_ranking(spark, rows), path)
+    got = csvfiles.read_typed(spark, path, schemas.TOP_PRODUCT_TABLE).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[3]) == rows
