@@ -15,11 +15,10 @@ from adrank.operators import rankings as R
 from adrank.operators import reports
 from adrank.operators.active import ActiveAdvertisers
 from adrank.plans import defaults
-from adrank.plans.publishing import ingested
 from adrank.session import new_run_folder
 from adrank.sources import csvfiles, ingest
 from adrank.sources.logs import LogTables, distinct_advertisers
-from adrank.sources.staging import read_stage, stage_day
+from adrank.sources.staging import read_stage, stage_day, stage_days
 
 VISITS_HEADER = ["advertiser_id", "product_id", "date", "count"]
 CTR_HEADER = ["advertiser_id", "product_id", "date", "ctr"]
@@ -76,16 +75,18 @@ def csv_snapshot(spark: SparkSession, tables_dir: str,
 def csv_append_history(spark: SparkSession, tables_dir: str,
                        first: dt.date = defaults.RANGE_FIRST,
                        last: dt.date = defaults.RANGE_LAST) -> DataFrame:
-    """Run the most-viewed ranking for each day of the range in order, each
-    run appending to one CSV history; read the history back.  The logs are
-    parsed once into day partitions, so each run reads only its day."""
+    """Append the most-viewed ranking of each day of the range, in order, to
+    one CSV history; read the history back.  All days are ranked in one plan
+    into a stage partitioned by day, so each append reads only its ranking."""
     root = new_run_folder(spark, "csv_append_history")
-    t = ingested(spark, LogTables(spark, tables_dir), root, logs=("product_views",))
-    active = ActiveAdvertisers(t.advertisers)
+    t = LogTables(spark, tables_dir)
+    views = R.on_days(t.product_views, as_date(first), as_date(last))
+    stage_days(R.top_products(views, ActiveAdvertisers(t.advertisers), defaults.TOP_K), root, "top_products")
+    ranked = read_stage(spark, root, "top_products", schemas.TOP_PRODUCT_TABLE)
     path = posixpath.join(root, "top_product_history")
     day = as_date(first)
     while day <= as_date(last):
-        csvfiles.append_history(R.top_products(t.product_views, active, defaults.TOP_K, day), path)
+        csvfiles.append_history(R.on_day(ranked, day), path)
         day += dt.timedelta(days=1)
     return csvfiles.read_typed(spark, path, schemas.TOP_PRODUCT_TABLE)
 
