@@ -63,7 +63,9 @@ def test_history_reads_prune_model_and_day(spark):
         plan = history.table("top_ctr_df", day, day)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "history" in line]
+    # The commit list is one small table without models or days.
+    scans = [line for line in plan.splitlines()
+             if "FileScan" in line and "history" in line and "/commits/" not in line]
     # Rows and day markers are both scanned with static partition filters.
     assert any("kind" in s and "= row)" in s for s in scans) and any("= clear)" in s for s in scans)
     for scan in scans:
