@@ -102,7 +102,8 @@ def class_sample(rows: DataFrame, key: str, label: str, per_class: int) -> DataF
     known = (rows.where(F.col(label).isNotNull() & F.col(key).isNotNull())
              .select(key, F.col(label).alias("_label"), F.xxhash64(key).alias("_hash")))
     sizes = known.groupBy("_label").agg(F.count("*").alias("_size"))
-    share = F.pmod("_hash", F.lit(1 << 40)) * F.col("_size") <= F.lit(float(1 << 40)) * (2 * per_class + 50)
+    # In doubles: a long would overflow from 2^23 rows of a label on.
+    share = F.pmod("_hash", F.lit(1 << 40)).cast("double") * F.col("_size") <= F.lit(float(1 << 40)) * (2 * per_class + 50)
     order = Window.partitionBy("_label").orderBy("_hash", key)
     chosen = (known.join(small(sizes, 10_000), "_label").where(share)
               .withColumn("_nth", F.row_number().over(order))

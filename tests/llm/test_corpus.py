@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from adrank.llm import (bpe, language, lengths, lines, personal, phrases, simhash, substrings, toxicity, vectors)
+from adrank.llm import (batches, bpe, language, lengths, lines, personal, phrases, simhash, substrings,
+                        toxicity, vectors)
 
 from . import plain
 
@@ -138,6 +139,12 @@ def test_vectors_link_like_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(301, 305))
 
 
+def test_sample_of_a_label_with_millions_of_rows(spark):
+    rows = spark.range(9_000_000).withColumn("lang", F.when(F.col("id") < 30, "rare").otherwise("common"))
+    got = batches.class_sample(rows, "id", "lang", 100).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in got} == {"rare": 30, "common": 100}
+
+
 def test_held_out_languages_and_odd_texts(spark):
     letters = {"xx": "abcde ", "yy": "defgh "}
     rows = [(i, "".join(rng.choices(letters[k], k=80)), k) for i in range(60) for k in letters]
