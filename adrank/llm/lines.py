@@ -1,15 +1,15 @@
 """Removes line runs that occurred earlier in the corpus.
 
-Every document is a sequence of line ids.  Suffixes of these sequences are ranked by
-prefix doubling: suffixes that agree on their first 2k lines are those that agree on k
-lines and, k lines later, again on k.  Suffixes of one rank form an interval of the
-suffix array whose longest common prefix has at least that many lines.  In each interval
-the run that comes first in the corpus stays; later copies go, and runs that overlap or
-touch join into maximal ones.  All steps are joins and aggregates over narrow rows.
+A run counts whatever its length if it holds a line that is not blank.  So each such line
+stays only where it comes first in the corpus, and blank lines go with it as far as an
+earlier copy of the line had as many on that side.  Blank lines are therefore kept as two
+counts at their neighbours, and all steps are joins and aggregates over narrow rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from adrank.llm.batches import join_results, keep
@@ -17,69 +17,52 @@ from adrank.llm.batches import join_results, keep
 DOC = ["id", "body"]
 
 
-def _matches(other: str, left: str = "s") -> Column:
-    return F.col(f"{left}.id").eqNullSafe(F.col(f"{other}.id")) & (F.col(f"{left}.body") == F.col(f"{other}.body"))
-
+def written_lines(text: str) -> Column:
+    """The lines of ``text`` that are not blank: ``line``, its number, ``name``, which identifies
+    its text, and ``before`` and ``after``, how many blank lines stand next to it."""
+    def found(lines: Column, at: Column) -> Column:
+        return F.transform(at, lambda line, k: F.struct(
+            line.alias("line"),
+            F.xxhash64(F.get(lines, line), F.length(F.get(lines, line))).alias("name"),
+            (line - F.coalesce(F.get(at, k - 1), F.lit(-1)) - 1).alias("before"),
+            (F.coalesce(F.get(at, k + 1), F.size(lines)) - line - 1).alias("after")))
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``id, body, line, name, size``: lines whose text occurs more than once.
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        # As a lambda's argument the array is computed once, not again for each line.
+        return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
 
-    ``name`` identifies the text, ``size`` counts its characters and its line end.
-    """
-    rows = docs.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "value")).select(
-        *DOC, "line", F.xxhash64("value", F.length("value")).alias("name"), (F.length("value") + 1).alias("size"))
-    rows = keep(rows, "lines")
-    # Written first, so that the join's hot partitions are plain rows that Spark can split.
-    again = keep(rows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name"), "repeated")
-    return rows.join(again, "name").select(*DOC, "line", "name", "size")
+    def numbers(lines: Column) -> Column:
+        return F.filter(F.transform(lines, lambda value, i: F.when(value.rlike(r"\S"), i)), lambda i: i.isNotNull())
 
+    return once(F.split(text, "\n"), lambda lines: once(numbers(lines), lambda at: found(lines, at)))
 
-def suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Suffixes that begin with a run worth removing, and ``need``, how many lines that
-    run takes to reach ``min_chars`` characters.
 
-    Only lines without a gap to the next repeated line belong to one run, since a line
-    that occurs once ends every repeat.
-    """
-    island = Window.partitionBy(*DOC).orderBy("line")
-    run = Window.partitionBy(*DOC, "island").orderBy("line")
-    ahead = Window.partitionBy(*DOC, "island").orderBy("before").rangeBetween(0, min_chars - 1)
-    return (lines.withColumn("island", F.col("line") - F.row_number().over(island))
-            .withColumn("before", F.sum("size").over(run) - F.col("size"))
-            .withColumn("need", F.count("*").over(ahead).cast("int"))
-            .withColumn("enough", F.max(F.col("before") + F.col("size")).over(ahead) - F.col("before") >= min_chars)
-            .select(*DOC, "line", "name", F.when(F.col("enough"), F.col("need")).alias("need")))
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``id, body, line, name, before, after``: lines whose text occurs more than once."""
+    rows = keep(docs.select(*DOC, F.inline(written_lines("text"))), "lines")
+    # Written first, so that the join's hot partitions are plain rows that Spark can split.
+    again = keep(rows.groupBy("name").agg(F.count("*").alias("times")).where("times > 1").select("name"), "repeated")
+    return rows.join(again, "name").select(*DOC, "line", "name", "before", "after")
 
 
-def earlier_runs(docs: DataFrame, min_chars: int) -> DataFrame:
+def earlier_runs(docs: DataFrame) -> DataFrame:
     """``id, body, line, need``: runs of ``need`` lines from ``line`` on that occurred
     earlier, in document order (by id, then text hash) and line order."""
-    ranked = keep(suffixes(repeated_lines(docs), min_chars), "suffixes")
-    longest = ranked.agg(F.max("need")).first()[0] or 0
+    lines = keep(repeated_lines(docs), "repeated-lines")
     place = F.struct("id", "body", "line")
-    found, reach = None, 1
-    while reach <= longest:
-        # Runs of reach to 2 * reach - 1 lines: the ranks of their first and last reach lines name them.
-        due = ranked.where(F.col("need").between(reach, 2 * reach - 1))
-        if reach == 1:
-            named = due.withColumn("last", F.col("name"))
-        else:
-            named = due.alias("s").join(
-                ranked.select(*DOC, "line", F.col("name").alias("last")).alias("t"),
-                _matches("t") & (F.col("s.line") + F.col("s.need") - reach == F.col("t.line"))
-            ).select("s.*", "t.last")
-        first = keep(named.groupBy("need", "name", "last").agg(
-            F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times"), "first-runs")
-        later = named.join(first, ["need", "name", "last"]).where(place != F.col("first")).select(*DOC, "line", "need")
-        found = later if found is None else found.unionByName(later)
-        if 2 * reach <= longest:
-            doubled = ranked.alias("s").join(
-                ranked.select(*DOC, "line", F.col("name").alias("next")).alias("t"),
-                _matches("t") & (F.col("s.line") + reach == F.col("t.line"))
-            ).select("s.id", "s.body", "s.line", F.xxhash64("s.name", "t.next").alias("name"), "s.need")
-            ranked = keep(doubled, "suffixes")
-        reach *= 2
-    return found if found is not None else ranked.select(*DOC, "line", "need")
+    # The places where a line first has more blank lines on a side than at all places before.
+    order = Window.partitionBy("name").orderBy("place")
+    past = order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = (lines.groupBy("name", "before", "after").agg(F.min(place).alias("place"))
+             .withColumn("new", F.coalesce((F.col("before") > F.max("before").over(past))
+                                           | (F.col("after") > F.max("after").over(past)), F.lit(True)))
+             .withColumn("most_before", F.max("before").over(order)).withColumn("most_after", F.max("after").over(order))
+             .where("new").groupBy("name")
+             .agg(F.collect_list(F.struct("place", "most_before", "most_after")).alias("steps")))
+    seen = lines.join(keep(steps, "first-lines"), "name").withColumn(
+        "seen", F.array_max(F.filter("steps", lambda step: step["place"] < place))).where("seen is not null")
+    before, after = F.least("before", "seen.most_before"), F.least("after", "seen.most_after")
+    return seen.select(*DOC, (F.col("line") - before).alias("line"), (before + 1 + after).alias("need"))
 
 
 def maximal_runs(runs: DataFrame) -> DataFrame:
@@ -92,20 +75,20 @@ def maximal_runs(runs: DataFrame) -> DataFrame:
             .groupBy(*DOC, "nth").agg(F.min("line").alias("start"), F.max(end).alias("end")).drop("nth"))
 
 
-def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 60) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated line runs taken out of ``text``.
 
     ``n_lines`` and ``n_removed`` count the lines before and those taken out; existing
-    columns of those names are replaced.  A run counts if its lines have ``min_chars``
-    characters together, line ends included, so short lines go only with their
-    surroundings.  Documents are ordered by key (null first).  A null text stays null
+    columns of those names are replaced.  A run counts if one of its lines is not blank, so
+    blank lines go only with their surroundings; they are all alike, whatever white space
+    they hold.  Documents are ordered by key (null first).  A null text stays null
     with 0 lines, an empty one has one empty line; of repeated rows, which are one
     document, each gets the same result; an empty table stays empty.
     """
     docs = docs.drop("n_lines", "n_removed")
     own = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
     one_each = own.where("text is not null")
-    gone = maximal_runs(earlier_runs(one_each, min_chars).distinct()).groupBy(*DOC).agg(
+    gone = maximal_runs(earlier_runs(one_each).distinct()).groupBy(*DOC).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__runs"))
     all_lines = F.split(text, "\n")
     joined = join_results(docs, key, text, gone, "__runs").withColumn(

@@ -73,19 +73,17 @@ def without_repeats(docs: list, length: int = 35) -> list:
     return out
 
 
-def without_earlier_lines(docs: list, min_chars: int) -> list:
-    """Each text without runs of lines, long enough together, that began earlier."""
+def without_earlier_lines(docs: list) -> list:
+    """Each text without runs of lines, not all of them blank, that began earlier."""
     seen, out = set(), []
     for text in docs:
         lines = text.split("\n")
+        alike = [x if re.search(r"\S", x) else "" for x in lines]
         gone = set()
         for i in range(len(lines)):
-            size, j = 0, i
-            while j < len(lines) and size < min_chars:
-                size, j = size + len(lines[j]) + 1, j + 1
-            if size >= min_chars:
-                run = tuple(lines[i:j])
-                if run in seen:
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(alike[i:j])
+                if any(run) and run in seen:
                     gone.update(range(i, j))
                 seen.add(run)
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))

@@ -104,12 +104,25 @@ def test_repeated_passages_equal_counting_all_windows(docs):
 
 def test_line_runs_equal_reading_in_order(docs):
     own = {i: t for i, t, _ in ROWS if t is not None}
-    expected = dict(zip(own, plain.without_earlier_lines(list(own.values()), 60)))
+    expected = dict(zip(own, plain.without_earlier_lines(list(own.values()))))
     got = lines.remove_repeated_lines(docs).collect()
     assert len(got) == len(ROWS)
     assert all(r.text == expected.get(r.doc_id) for r in got)
 
 
+def test_short_lines_and_their_blank_lines_go_like_long_ones(spark):
+    """Made-up texts of few short lines; each stands in two rows."""
+    draw = random.Random(8)
+    texts = ["Menu\nHome\n\nfirst", "Home\n\nsecond\nMenu", "\n\n", "Menu\n \n\nHome\n"]
+    texts += ["\n".join(draw.choices(["", " ", "a", "b", "c", "}"], k=draw.randint(1, 9))) for _ in range(60)]
+    texts += ["\n".join(draw.choices(["", "", "", f"own {i}", "d"], k=12)) for i in range(40)]
+    frame = spark.createDataFrame([*enumerate(texts)] * 2, "doc_id long, text string")
+    got = lines.remove_repeated_lines(frame).collect()
+    expected = plain.without_earlier_lines(texts)
+    assert expected[1] == "second" and len(got) == 2 * len(texts)
+    assert all(r.text == expected[r.doc_id] for r in got)
+
+
 def test_contamination_equals_trying_every_window(spark, docs):
     items = [(1, PASSAGE), (2, "a b"), (3, None), (4, "?!"), (5, PASSAGE + " more"), (5, PASSAGE)]
     table = spark.createDataFrame(items, "item_id long, text string")
