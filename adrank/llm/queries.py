@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adrank.llm import (bpe, language, lengths, lines, personal, phrases, simhash, substrings,
-                        toxicity, vectors)
-from adrank.llm.batches import fold, table
+from adrank.llm import (bpe, language, lengths, lines, mixing, personal, phrases, search, simhash,
+                        substrings, toxicity, vectors, whitening)
+from adrank.llm.batches import fold, keep, table
 
 
 def sha256(value: Column | str) -> Column:
@@ -88,3 +88,32 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal.find_personal_data(docs, personal.train_spans(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         sha256("base_spans").alias("base_sha256"), "spans")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place on the four principal axes, whitened, a row per axis."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.distinct_steps(rows)
+    model = whitening.fit_whitening(fitted, components=4)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    places = whitening.whiten(rows, model).select(
+        "vec_id", F.lit(model.n).cast("long").alias("n"), "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return places.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                         F.get(explained, F.col("at")).alias("explained"),
+                         F.lit(whitening.identity_error(fitted, model)).cast("double").alias("identity_error"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources, in order of name,
+    weigh 1, 2, 3, 1, 2, 3 and so on, and none is repeated more than three times."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = keep(table(spark, folder, "documents").select(
+        "doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("size")), "document-sizes")
+    named = mixing.numbered(docs.select("source").distinct(), F.asc_nulls_last("source"))
+    mixed = mixing.with_copies(docs, named.select("source", (F.col("nth") % 3 + 1).alias("weight")))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
