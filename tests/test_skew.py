@@ -1,6 +1,8 @@
 """A hot advertiser holding a third of all rows ranks the same as a brute
 force, whether the list is broadcast or joined by shuffle."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.sql import Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from adrank import schemas
 from adrank.operators import rankings as R
 from adrank.operators.active import ActiveAdvertisers
-from adrank.operators.monitoring import ranking_ordinals
+from adrank.operators.monitoring import event_pair_counts, ranking_ordinals
 from adrank.sources.logs import typed_ads_views
 
 N = 240_000
@@ -74,3 +76,11 @@ def test_ordinals_span_several_ranges(spark):
         assert a == b and [x[0] for x in a] == list(range(3000))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_events_of_hot_and_other_products_get_the_same_totals(spark, skewed):
+    ids = spark.createDataFrame([("HOT",), ("A1",)], schemas.ADVERTISER_IDS)
+    ads, day = typed_ads_views(skewed), dt.date(2024, 5, 1)
+    ads = ads.withColumn("product_id", F.when(F.col("seq") % 2 == 0, "P1").otherwise(F.col("product_id")))
+    one, two = (event_pair_counts(ads, ActiveAdvertisers(ids), day, salts=4, hot_events=n) for n in (1000, 10**9))
+    assert one.count() == two.count() > 40_000 and one.exceptAll(two).count() == 0
