@@ -53,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--csv", action="store_true", help="the tables folder holds headed <table>.csv files")
     daily.add_argument("--rename", action="append", default=[], metavar="TABLE.COLUMN=NAME",
                        help="a CSV column's name in the file, where it differs")
+    daily.add_argument("--line-breaks", action="store_true",
+                       help="CSV values may hold line breaks; each file is then read by one task")
     look = sub.add_parser("lookup", help="print an advertiser's published recommendations as JSON lines")
     look.add_argument("--tables", required=True)
     look.add_argument("--history", required=True)
@@ -127,7 +129,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     t = LogTables(spark, args.tables)
     if getattr(args, "csv", False):
-        t = CsvLogs(spark, args.tables, _renamed(args.rename))
+        t = CsvLogs(spark, args.tables, _renamed(args.rename), args.line_breaks)
     if getattr(args, "ingested", None):
         t = IngestedLogs(spark, args.tables, posixpath.join(args.ingested, "product_views"),
                          posixpath.join(args.ingested, "ads_views"))

@@ -99,6 +99,7 @@ def stats_summary(published: DataFrame, as_of: dt.date, days: int = 7, n: int =
 SECTION_ADVERTISERS = "Métrica1:Listado de todos los advertiser_id diferentes"
 SECTION_VOLUME = "Métrica2:Variación en la recomendación por advertiser últimos 7 días"
 SECTION_UNION = "Metrica3:Advertisers con mas estabilidad en la recomendación por modelo en los últimos 7 días "
+SECTIONS = [SECTION_ADVERTISERS, SECTION_VOLUME, SECTION_UNION]
 FIELD_VOLUME_ID = {schemas.TOP_PRODUCT: "advertiser_id_top_product",
                    schemas.TOP_CTR: "advertiser_id_top_ctr"}
 FIELD_VOLUME_SCORE = {schemas.TOP_PRODUCT: "scoring_iguales_top_product",

@@ -14,6 +14,7 @@ AS_OF = dt.date(2024, 5, 1)
 SERVE_DATE = dt.date(2024, 5, 2)  # publishes the day after the stored history ends
 RANGE_FIRST = dt.date(2024, 5, 1)
 RANGE_LAST = dt.date(2024, 5, 31)
+FORECAST_FROM = dt.date(2024, 5, 24)  # the last day a forecast learns from
 LOOKBACK_DAYS = 7
 TOP_K = 20
 TOP_N = 20

@@ -17,7 +17,7 @@ from adrank.operators.active import ActiveAdvertisers
 from adrank.plans import defaults
 from adrank.session import new_run_folder
 from adrank.sources import csvfiles, ingest
-from adrank.sources.logs import LogTables, distinct_advertisers
+from adrank.sources.logs import LogTables, distinct_advertisers, read_advertiser_csv
 from adrank.sources.staging import read_stage, stage_day, stage_days
 
 VISITS_HEADER = ["advertiser_id", "product_id", "date", "count"]
@@ -41,8 +41,11 @@ def ingest_ads_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, LogTables(spark, tables_dir).ads_views, "ads_views", schemas.ADS_VIEWS)
 
 
-def ingest_advertiser_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The active list as exact text, each id once."""
+def ingest_advertiser_ids(spark: SparkSession, tables_dir: str, csv_list: str | None = None) -> DataFrame:
+    """The active list as exact text, each id once; from the headed CSV
+    ``csv_list`` (LF or CRLF line ends) when given, else from the tables."""
+    if csv_list is not None:
+        return distinct_advertisers(read_advertiser_csv(spark, csv_list))
     return distinct_advertisers(LogTables(spark, tables_dir).raw("advertiser_ids"))
 
 

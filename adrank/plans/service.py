@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank import schemas
 from adrank.functions.dates import as_date
@@ -167,7 +168,7 @@ def stats_json(spark: SparkSession, tables_dir: str, as_of: dt.date = defaults.A
     """The statistics document, one row per list item, in document order."""
     items = stats.stats_document_items(_published(LogTables(spark, tables_dir)), as_date(as_of),
                                        defaults.LOOKBACK_DAYS, defaults.TOP_N)
-    return items.orderBy("section", "position", "item")
+    return items.orderBy(F.array_position(F.array(*map(F.lit, stats.SECTIONS)), F.col("section")), "position", "item")
 
 
 def recommendation_rows_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

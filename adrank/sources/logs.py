@@ -134,7 +134,8 @@ class CsvLogs(LogTables):
 
     ``renamed`` maps a table's name to the file's names of its columns where
     they differ, such as ``{"ads_views": {"date": "dates"}}``.  Quotes inside
-    quoted values are doubled unless ``escape`` says otherwise.
+    quoted values are doubled unless ``escape`` says otherwise.  Large files are read by
+    several tasks, unless ``line_breaks`` says that values may hold line breaks.
     """
 
     COLUMNS = {"product_views": schemas.RAW_PRODUCT_VIEWS, "ads_views": schemas.RAW_ADS_VIEWS,
@@ -142,7 +143,7 @@ class CsvLogs(LogTables):
                schemas.TOP_CTR: schemas.TOP_CTR_TABLE}
 
     def __init__(self, spark: SparkSession, folder: str,
-                 renamed: dict[str, dict[str, str]] | None = None, line_breaks: bool = True,
+                 renamed: dict[str, dict[str, str]] | None = None, line_breaks: bool = False,
                  escape: str = DOUBLED):
         super().__init__(spark, folder)
         self.renamed = renamed or {}
