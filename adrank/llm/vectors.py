@@ -2,15 +2,15 @@
 
 Unit vectors are cut in halves, each with a codebook of its own; pairs of codes form a
 grid of cells.  A vector visits cells in order of distance, by multi-sequence traversal
-of its two sorted code lists, until the distance at which the target recall was reached
-for a set of test vectors compared with all rows.  Vectors of visited cells are then
+of its two sorted code lists, until the distance at which sample vectors turned by the
+threshold's angle were found with the target recall.  Vectors of visited cells are then
 compared exactly, in blocks of bounded size.  Equal vectors are kept once with a count.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,9 @@ from adrank.llm.batches import keep, small
 from adrank.llm.components import components, joined
 
 SAMPLE = 8192
-TESTS = 256
-BLOCK = 512
+BLOCK = 512  # vectors compared at once, at most
+CELL = 256  # vectors of a label in a cell, on average
 CODES = (4, 512)
-BINS = 256
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -75,15 +74,29 @@ class MultiIndex:
     width: int
     first: np.ndarray
     second: np.ndarray
-    reach: float = 0.0  # how much farther than its own cell a vector looks
+    reach: float = 0.0  # how much farther than its own cell a vector looks, in squared distance
 
     def codes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.width // 2
         return distances(rows[:, :half], self.first), distances(rows[:, half:], self.second)
 
 
+def turned(points: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at ``cosine`` from those given, each turned along the difference of two
+    others: as the data vary, but not towards a crowded place."""
+    other = np.roll(points, 1, axis=0) - np.roll(points, 2, axis=0)
+    across = other - (other * points).sum(1, keepdims=True) * points
+    return cosine * points + np.sqrt(max(0.0, 1 - cosine ** 2)) * unit(across + 1e-12)
+
+
 def fit_index(vectors: DataFrame, threshold: float, recall: float) -> MultiIndex:
-    """Codebooks from at most SAMPLE vectors; the reach from TESTS vectors against all."""
+    """Codebooks and reach from at most SAMPLE vectors.
+
+    A link at the threshold is the hardest to find, so the reach is what leads from a
+    share ``recall`` of the sample to its vectors turned by just that angle.  This needs no
+    links in the data and does not depend on how they are spread.  A ``recall`` of 1 visits
+    all cells.
+    """
     shape = vectors.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"),
                         F.approx_count_distinct("label").alias("labels")).first()
     width = max(2, shape["width"] or 0)
@@ -91,32 +104,15 @@ def fit_index(vectors: DataFrame, threshold: float, recall: float) -> MultiIndex
     if not drawn:
         return MultiIndex(width, np.zeros((1, width // 2)), np.zeros((1, width - width // 2)))
     points = unit(np.array([list(v) + [0.0] * (width - len(v)) for v in drawn], float))
-    cells = shape["n"] / max(1, shape["labels"]) / BLOCK * 2
+    cells = shape["n"] / max(1, shape["labels"]) / CELL
     codes = int(min(np.clip(np.ceil(np.sqrt(cells)), *CODES), len(points)))
     index = MultiIndex(width, codebook(points[:, :width // 2], codes), codebook(points[:, width // 2:], codes))
-    # Two vectors r apart: the other's cell is at most 2 r farther than the own one.
-    most = 2 * np.sqrt(max(0.0, 2 - 2 * threshold))
-    tests, fields = points[:TESTS], vars(index)
-
-    def measure(batches):
-        own = MultiIndex(**fields)
-        to = own.codes(tests)
-        nearest = np.sqrt(to[0].min(1) + to[1].min(1))
-        for batch in batches:
-            rows = unit(matrix(batch.column(0), own.width))
-            cell = [d.argmin(1) for d in own.codes(rows)]
-            test, row = np.nonzero(tests @ rows.T >= threshold)
-            farther = np.sqrt(to[0][test, cell[0][row]] + to[1][test, cell[1][row]]) - nearest[test]
-            counts = np.bincount(np.clip(np.ceil(farther / most * BINS), 0, BINS).astype(int), minlength=BINS + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(BINS + 1)), pa.array(counts)], names=["bin", "n"])
-
-    found = vectors.select("vector").mapInArrow(measure, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
-    counts = np.zeros(BINS + 1)
-    for row in found.collect():
-        counts[row["bin"]] = row["n"]
-    others = counts.sum() - len(tests)  # each test vector meets itself
-    enough = np.searchsorted(np.cumsum(counts), len(tests) + recall * others) if others >= 2 * TESTS else BINS
-    return MultiIndex(width, index.first, index.second, float(most * min(BINS, enough + 1) / BINS))
+    if recall >= 1:
+        return replace(index, reach=np.inf)
+    own, link = index.codes(points), index.codes(turned(points, threshold))
+    at = np.arange(len(points))
+    farther = sum(d[at, l.argmin(1)] - d.min(1) for d, l in zip(own, link))
+    return replace(index, reach=float(np.quantile(farther, recall, method="higher")) + 1e-9)
 
 
 def distinct_vectors(rows: DataFrame) -> DataFrame:
@@ -131,66 +127,65 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~odd & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def cell_blocks(vectors: DataFrame, index: MultiIndex) -> tuple[DataFrame, DataFrame]:
-    """Vectors in blocks of about BLOCK of one label, length and cell, and the cells that
-    each block's vectors visit."""
+def placed_vectors(vectors: DataFrame, index: MultiIndex) -> DataFrame:
+    """``label, id, copies, vector, dims, cell, visits``: each vector's cell and those it
+    visits.  Of two cells only the lower one's vectors visit the other's, so no pair is
+    met twice, but for pairs within a cell."""
     fields = vars(index)
-    label = vectors.schema["label"].dataType.simpleString()
+    label, vector = (vectors.schema[c].dataType.simpleString() for c in ("label", "vector"))
 
     def assign(batches):
         own = MultiIndex(**fields)
         for batch in batches:
             first, second = own.codes(unit(matrix(batch.column("vector"), own.width)))
-            limit = (np.sqrt(first.min(1) + second.min(1)) + own.reach) ** 2
-            visits = [list(traverse(*x)) for x in zip(first, second, limit)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(first.argmin(1) * len(own.second) + second.argmin(1), pa.int64()),
-                 pa.array(visits, pa.list_(pa.int64()))], names=[*batch.schema.names, "cell", "visits"])
-
-    placed = keep(vectors.select("label", "id", "copies", "vector", F.size("vector").alias("dims"))
-                  .mapInArrow(assign, f"label {label}, id long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}, "
-                                      "dims int, cell long, visits array<long>"), "cells")
-    cell = ["label", "dims", "cell"]
-    parts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    split = placed.join(small(parts, 100_000), cell).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    blocks = keep(split.groupBy(*cell, "part").agg(
-        F.collect_list(F.struct("id", "copies", "vector")).alias("rows"),
-        F.array_distinct(F.flatten(F.collect_set("visits"))).alias("visits"))
-        .withColumn("block", F.xxhash64(*cell, "part")), "blocks")
-    return blocks.select("block", "rows"), blocks.select("block", *cell, "visits")
+            limit = first.min(1) + second.min(1) + own.reach
+            cells = first.argmin(1) * len(own.second) + second.argmin(1)
+            visits = [[cell, *(c for c in traverse(*x) if c > cell)] for cell, *x in zip(cells.tolist(), first, second, limit)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells), pa.array(visits, pa.list_(pa.int64()))],
+                                             names=[*batch.schema.names, "cell", "visits"])
+
+    return keep(vectors.select("label", "id", "copies", "vector", F.size("vector").alias("dims")).mapInArrow(
+        assign, f"label {label}, id long, copies long, vector {vector}, dims int, cell long, visits array<long>"), "cells")
 
 
-def block_pairs(names: DataFrame) -> DataFrame:
-    """``one, two``: blocks of which one visits the other's cell, each pair once."""
-    visits = names.select(F.col("block").alias("from"), "label", "dims", F.explode("visits").alias("cell"))
-    met = visits.join(names.select("block", "label", "dims", "cell"), ["label", "dims", "cell"])
-    return met.select(F.least("from", "block").alias("one"), F.greatest("from", "block").alias("two")).distinct()
+def blocks_of(rows: DataFrame, cell: list[str]) -> DataFrame:
+    """Rows with equal ``cell`` columns in blocks of about BLOCK: ``block, cell columns, rows``."""
+    parts = rows.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    split = rows.join(small(parts, 100_000), cell).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    return keep(split.groupBy(*cell, "part").agg(F.collect_list(F.struct("id", "copies", "vector")).alias("rows"))
+                .select(F.xxhash64(*cell, "part").alias("block"), *cell, "rows"), "blocks")
 
 
-def links(blocks: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
+def links(placed: DataFrame, width: int, threshold: float) -> DataFrame:
     """``id, n, root``: how many vectors each one links to in a pair of blocks, and another
     vector of the set it forms there, so a dense set leaves one row per vector."""
+    cell = ["label", "dims", "cell"]
+    members = blocks_of(placed, cell)
+    visits = placed.withColumn("from", F.col("cell")).withColumn("cell", F.explode("visits"))
+    visitors = blocks_of(visits.withColumn("same", F.col("cell") == F.col("from")), [*cell, "same"])
+    # Names are joined first, so that the blocks of a hot cell meet in many tasks.
+    pairs = visitors.select(F.col("block").alias("one"), *cell, "same").join(
+        members.select(F.col("block").alias("two"), *cell), cell).select("one", "two", "same")
+
     def compare(batches):
         for batch in batches:
             for one, two, same in zip(batch.column("a"), batch.column("b"), batch.column("same").to_pylist()):
                 a, b = one.values, two.values
-                ids = np.concatenate([x.field("id").to_numpy() for x in (a, b)])
+                ids = [x.field("id").to_numpy() for x in (a, b)]
                 near = unit(matrix(a.field("vector"), width)) @ unit(matrix(b.field("vector"), width)).T >= threshold
-                if same:
-                    np.fill_diagonal(near, False)
+                if same:  # both are visitors and members
+                    near &= ids[0][:, None] < ids[1]
                 n = np.concatenate([near @ b.field("copies").to_numpy(), near.T @ a.field("copies").to_numpy()])
                 i, j = np.nonzero(near)
-                order = np.unique(ids, return_inverse=True)
-                roots = joined(np.arange(len(order[0])), order[1][i], order[1][len(a) + j])
-                if same:
-                    n[len(a):] = 0
+                names, place = np.unique(np.concatenate(ids), return_inverse=True)
+                roots = joined(np.arange(len(names)), place[i], place[len(a) + j])
                 used = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[used]), pa.array(n[used].astype(np.int64)), pa.array(order[0][roots[order[1][used]]])],
-                    names=["id", "n", "root"])
+                yield pa.RecordBatch.from_arrays([pa.array(names[place[used]]), pa.array(n[used].astype(np.int64)),
+                                                  pa.array(names[roots[place[used]]])], names=["id", "n", "root"])
 
-    sides = [blocks.select(F.col("block").alias(name), F.col("rows").alias(to)) for name, to in (("one", "a"), ("two", "b"))]
-    full = pairs.join(sides[0], "one").join(sides[1], "two").select("a", "b", (F.col("one") == F.col("two")).alias("same"))
+    sides = [blocks.select(F.col("block").alias(name), F.col("rows").alias(to))
+             for blocks, name, to in ((visitors, "one", "a"), (members, "two", "b"))]
+    full = pairs.join(sides[0], "one").join(sides[1], "two").select("a", "b", "same")
     return full.mapInArrow(compare, "id long, n long, root long")
 
 
@@ -210,8 +205,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
         (usable(F.col(vector)) & F.col(label).isNotNull() & F.col(key).isNotNull()).alias("usable")), "vectors")
     once = keep(distinct_vectors(rows), "distinct-vectors")
     index = fit_index(once, threshold, recall)
-    blocks, names = cell_blocks(once, index)
-    found = keep(links(blocks, block_pairs(names), index.width, threshold), "vector-links")
+    found = keep(links(placed_vectors(once, index), index.width, threshold), "vector-links")
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     rooted = (once.drop("vector").join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
