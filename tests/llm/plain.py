@@ -74,7 +74,7 @@ def without_repeats(docs: list, length: int = 35) -> list:
 
 
 def without_earlier_lines(docs: list) -> list:
-    """Each text without runs of lines, not all of them blank, that began earlier."""
+    """Each text without runs of lines, one of them with a letter, that began earlier."""
     seen, out = set(), []
     for text in docs:
         lines = text.split("\n")
@@ -83,7 +83,7 @@ def without_earlier_lines(docs: list) -> list:
         for i in range(len(lines)):
             for j in range(i + 1, len(lines) + 1):
                 run = tuple(alike[i:j])
-                if any(run) and run in seen:
+                if any(map(str.isalpha, "".join(run))) and run in seen:
                     gone.update(range(i, j))
                 seen.add(run)
         out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))

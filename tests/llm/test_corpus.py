@@ -110,16 +110,18 @@ def test_line_runs_equal_reading_in_order(docs):
     assert all(r.text == expected.get(r.doc_id) for r in got)
 
 
-def test_short_lines_and_their_blank_lines_go_like_long_ones(spark):
+def test_runs_with_a_letter_go_and_lone_signs_stay(spark):
     """Made-up texts of few short lines; each stands in two rows."""
     draw = random.Random(8)
-    texts = ["Menu\nHome\n\nfirst", "Home\n\nsecond\nMenu", "\n\n", "Menu\n \n\nHome\n"]
-    texts += ["\n".join(draw.choices(["", " ", "a", "b", "c", "}"], k=draw.randint(1, 9))) for _ in range(60)]
-    texts += ["\n".join(draw.choices(["", "", "", f"own {i}", "d"], k=12)) for i in range(40)]
+    texts = ["Menu\nHome\n\nfirst", "Home\n\nsecond\nMenu", "\n\n", "Menu\n \n\nHome\n",
+             "if x {\n}\n}\n---\n7", "}\n---\nif x {\n}\n}\n---\n8\n}"]
+    texts += ["\n".join(draw.choices(["", " ", "a", "b", "c", "}", "--"], k=draw.randint(1, 9))) for _ in range(60)]
+    texts += ["\n".join(draw.choices(["", "", "}", f"own {i}", "d"], k=12)) for i in range(40)]
+    texts += ["top\n" + "\n" * draw.randint(5, 40) + "end" for _ in range(12)]
     frame = spark.createDataFrame([*enumerate(texts)] * 2, "doc_id long, text string")
     got = lines.remove_repeated_lines(frame).collect()
     expected = plain.without_earlier_lines(texts)
-    assert expected[1] == "second" and len(got) == 2 * len(texts)
+    assert expected[1] == "second" and expected[5] == "}\n---\n8\n}" and len(got) == 2 * len(texts)
     assert all(r.text == expected[r.doc_id] for r in got)
 
 
@@ -152,6 +154,29 @@ def test_vectors_link_like_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(301, 305))
 
 
+@pytest.mark.parametrize("group", [0, 40, 1500])
+def test_index_finds_links_without_comparing_all(spark, monkeypatch, group):
+    """Scattered vectors with no links, few links or a hot group of near copies."""
+    draw = np.random.default_rng(6)
+    scattered = draw.normal(size=(3000, 32))
+    near = scattered[:group // 10 or 1][np.arange(group) % (group // 10 or 1) if group < 1000 else np.zeros(group, int)]
+    rows = np.concatenate([scattered, near + 0.25 * draw.normal(size=near.shape)]).astype(np.float32)
+    m = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    monkeypatch.setattr(vectors, "CELL", 16)
+    placed, place = [], vectors.placed_vectors
+    monkeypatch.setattr(vectors, "placed_vectors", lambda *a: placed.append(place(*a)) or placed[-1])
+    got = vectors.near_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<float>, label int"))
+    true = int((m @ m.T >= 0.93).sum()) - len(m)
+    outside = (m[:3000] @ m[:3000].T >= 0.93).sum() - 3000
+    found = {r.vec_id: r.n_links for r in got.collect()}
+    assert 0.9 * true <= sum(found.values()) <= true and outside == 0 and (true > 0) == (group > 0)
+    sizes = placed[0].groupBy("cell").agg(F.count("*").alias("members"))
+    compared = (placed[0].select(F.explode("visits").alias("cell"), "id").where("id < 3000").join(sizes, "cell")
+                .agg(F.sum("members")).first()[0])
+    assert compared < 0.25 * 3000 * len(rows)
+
+
 def test_sample_of_a_label_with_millions_of_rows(spark):
     rows = spark.range(9_000_000).withColumn("lang", F.when(F.col("id") < 30, "rare").otherwise("common"))
     got = batches.class_sample(rows, "id", "lang", 100).groupBy("lang").count().collect()
