@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from adrank.llm.batches import class_sample, with_text_columns
+from adrank.llm.batches import class_sample, keep, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 # A run of digits is entered at its start only, which keeps long ones linear.
@@ -88,7 +88,8 @@ def stretches(text: str, known: list[tuple[str, int, int]]) -> list[list[tuple[i
             continue
         start = mark.start()
         for _ in range(CONTEXT + 1):
-            start = max(text.rfind(" ", 0, max(0, start - 1)), text.rfind("\n", max(0, start - 80), max(0, start - 1)), reach - 1) + 1
+            # Never behind the last stretch, so that all searches together stay linear.
+            start = max(text.rfind(space, reach, max(reach, start - 1)) for space in " \n") + 1 or reach
             if start <= reach:
                 break
         words, quiet = [], 0
@@ -175,13 +176,11 @@ def examples(text: str) -> list[tuple[list[str], list[tuple[int, int, int]]]]:
             own = form.split()
             if len(own) <= LONGEST:
                 out.append((left + own + right, [(len(left), len(left) + len(own) - 1, KINDS.index(kind) + 1)]))
-    return out + [([text[a:b] for a, b in run[:20]], []) for run in stretches(text, known)]
+    return out + [([text[a:b] for a, b in run[at:at + 20]], []) for run in stretches(text, known) for at in range(0, len(run), 20)]
 
 
-def fit_spans(texts: list[str], most: int = 600, rounds: int = 60, ridge: float = 0.05) -> SpanModel:
+def fit_spans(found: list[tuple[list[str], list[tuple[int, int, int]]]], rounds: int = 60, ridge: float = 0.05) -> SpanModel:
     """Maximum likelihood of whole segmentations, by gradient ascent with momentum."""
-    found = [e for text in texts for e in examples(text)]
-    found = found[::max(1, len(found) // most)]
     shape = (len(FEATURES), 1 + len(KINDS))
     cells = []
     for words, spans in found:
@@ -229,11 +228,27 @@ def expected(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def train_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 1500) -> SpanModel:
-    """Learn from at most ``documents`` whole texts that hold a digit or an at sign."""
-    marked = docs.select(key, text, F.lit(1).alias("_one")).where(F.col(text).rlike("[0-9@]"))
-    rows = class_sample(marked, key, "_one", documents).select(text)
-    return fit_spans(sorted(r[0] for r in rows.toLocalIterator()))
+def train_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", documents: int = 1500,
+                examples_used: int = 600) -> SpanModel:
+    """Learn from at most ``documents`` whole texts that hold a digit or an at sign.
+
+    Of the examples found there the driver gets at most ``examples_used``, chosen by hash;
+    those with a word of more than 200 characters are left out.
+    """
+    marked = docs.where(F.col(text).rlike("[0-9@]"))
+    keys = keep(marked.select(key, F.lit(1).alias("_one")), "marked-texts")
+    rows = marked.select(key, text).join(F.broadcast(class_sample(keys, key, "_one", documents).select(key).distinct()), key, "left_semi")
+
+    def find(batches):
+        for batch in batches:
+            found = [e for value in batch.column(0).to_pylist() for e in examples(value) if max(map(len, e[0])) <= 200]
+            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.list_(pa.string())),
+                                              pa.array([[list(s) for s in spans] for _, spans in found], pa.list_(pa.list_(pa.int32())))],
+                                             names=["words", "spans"])
+
+    found = rows.select(text).mapInArrow(find, "words array<string>, spans array<array<int>>")
+    chosen = found.orderBy(F.xxhash64("words"), "words", "spans").limit(examples_used).collect()
+    return fit_spans([(r["words"], r["spans"]) for r in chosen])
 
 
 def written(spans: list[tuple[str, int, int]]) -> str:
