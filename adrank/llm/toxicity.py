@@ -8,8 +8,8 @@ machine folds into one weight per subsequence: a word's decision is the weighted
 sum of its subsequences over its norm, exactly the landmark form.
 
 A document labelled toxic holds toxic sentences among clean ones.  Training starts
-from the words that many toxic and no clean sentences hold, then alternates between
-fitting and choosing each toxic document's most telling words.  A text scores as its
+from the words that stand far more often in toxic documents' sentences than in others,
+then alternates between fitting and choosing each toxic document's most telling words.  A text scores as its
 worst word does.
 """
 
@@ -17,14 +17,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from adrank.llm.batches import class_sample, with_text_columns
+from adrank.llm.batches import class_sample, keep, slices, with_text_columns
 
 BUCKETS = 1 << 17
 SPAN = 6
@@ -32,9 +31,10 @@ DECAY = 0.6
 # A longer run without spaces is scored in overlapping parts of this length.
 LONGEST = 24
 LANDMARKS = 400
+TELLING = 3
 KNOWN_WORDS = 400_000
 EDGES = ".,;:!?\"'()[]{}<>«»¿¡"
-SENTENCE = re.compile(r"[.!?\n]+")
+SENTENCE = re.compile(r"[.!?]+(?=\s|$)|\n+")
 SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 # (second, third) character's distance from the first in every subsequence.
 GAPS = [(j, k) for k in range(2, SPAN) for j in range(1, k)]
@@ -157,17 +157,19 @@ def fit_machine(positive: list[str], negative: list[str], cost: float = 10.0) ->
     return ToxicityModel(folded, float(u[-1]), 1.0, 0.0)
 
 
-def fit_documents(toxic: list[str], clean: list[str], rounds: int = 3, negatives: int = 4000) -> ToxicityModel:
-    """Learn from whole labelled documents; see the module's text."""
-    innocent = set().union(*map(words_of, clean))
-    seen = Counter(w for s in {s for t in toxic for s in SENTENCE.split(t.lower())} for w in set(s.split()))
-    bags = [sorted(w for w in words_of(t) if w not in innocent) for t in dict.fromkeys(toxic)]
-    bags = [bag for bag in bags if bag]
-    if not bags or not innocent:
+def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str], rounds: int = 3,
+             negatives: int = 4000) -> ToxicityModel:
+    """Learn from the telling words of each toxic document and from plain words.
+
+    ``excess`` says how much more often a word stands in toxic sentences.  Of the plain
+    words ``negatives`` are used at first, evenly chosen, and then those that come out
+    wrong; all of them are checked each round.
+    """
+    if not bags or not plain:
         return NEVER
-    plain = sorted({p for w in innocent if len(w) <= LONGEST for p in parts(w)})
+    plain = sorted({p for w in plain if len(w) <= LONGEST for p in parts(w)})
     near = plain[::max(1, len(plain) // negatives)]
-    telling = {max(bag, key=lambda w: (seen[w], w)) for bag in bags}
+    telling = {max(bag, key=lambda w: (excess[w], w)) for bag in bags}
     for _ in range(rounds):
         positive = sorted({p for w in telling for p in parts(w)})
         model = fit_machine(positive + slipped(positive), near)
@@ -178,12 +180,12 @@ def fit_documents(toxic: list[str], clean: list[str], rounds: int = 3, negatives
         ends = np.cumsum([len(bag) for bag in bags])
         telling = {bag[i] for bag, end in zip(bags, ends)
                    for own in [flat[end - len(bag):end]] for i in {int(own.argmax()), *np.flatnonzero(own > 0.5)}}
-    return calibrated(model, toxic, clean)
+    return model
 
 
-def calibrated(model: ToxicityModel, toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Fit the logistic scale from worst-word decisions to labels (Platt's targets)."""
-    x = np.array([model.decide(sorted(words_of(t))).max(initial=-3) for t in toxic + clean])
+def calibrated(model: ToxicityModel, toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
+    """Fit the logistic scale from documents' worst decisions to labels (Platt's targets)."""
+    x = np.concatenate([toxic, clean])
     target = np.r_[np.full(len(toxic), (len(toxic) + 1) / (len(toxic) + 2)),
                    np.full(len(clean), 1 / (len(clean) + 2))]
     a = np.c_[x, np.ones(len(x))]
@@ -199,19 +201,66 @@ def calibrated(model: ToxicityModel, toxic: list[str], clean: list[str]) -> Toxi
     return ToxicityModel(model.weights, model.bias, float(max(u[0], 1e-3)), float(u[1]))
 
 
+def sentence_words(rows: DataFrame) -> DataFrame:
+    """``doc, toxic, sentence, word``: the distinct words of each sentence of ``doc, toxic, text``."""
+    def split(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = [(d, t, zlib.crc32(s.encode("utf-8", "replace")), w) for d, t, text in zip(*(c.to_pylist() for c in part.columns))
+                         for s in set(SENTENCE.split(text.lower())) for w in words_of(s)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.string()))] if found else [
+                        pa.array([], kind) for kind in (pa.int64(), pa.int32(), pa.int64(), pa.string())],
+                    names=["doc", "toxic", "sentence", "word"])
+
+    return rows.select("doc", "toxic", "text").mapInArrow(split, "doc long, toxic int, sentence long, word string")
+
+
+def worst_words(words: DataFrame, model: ToxicityModel) -> dict[int, np.ndarray]:
+    """The decisions of both labels' documents on their worst words."""
+    fields = vars(model)
+
+    def decide(batches):
+        own = ToxicityModel(**fields)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own.decide(batch.column(2).to_pylist()))],
+                                             names=["doc", "toxic", "worst"])
+
+    found = (words.select("doc", "toxic", "word").distinct().mapInArrow(decide, "doc long, toxic int, worst double")
+             .groupBy("doc", "toxic").agg(F.max("worst").alias("worst")).collect())
+    return {label: np.sort([r["worst"] for r in found if r["toxic"] == label]) for label in (0, 1)}
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                   label: str = "toxic", per_class: int = 1500) -> ToxicityModel:
-    """Learn from at most ``per_class`` whole documents of each label.
+                   label: str = "toxic", per_class: int = 1500, plain_words: int = 50_000) -> ToxicityModel:
+    """Learn from the sentences of at most ``per_class`` whole documents of each label.
 
-    That sample, whose size does not depend on the corpus, is fitted on the driver.
+    A sentence has its document's label.  Words that stand at least TELLING times as
+    often in toxic sentences as in clean ones may be insults, so a clean text that quotes one does
+    not clear it.  The driver gets those words of toxic documents and at most
+    ``plain_words`` others, chosen by hash; counting and scoring are done by Spark.
     Null texts and labels teach nothing; without both labels nothing is toxic.
     """
-    known = labels.select(F.col(key), F.col(label).cast("int").alias("_label")).where(F.col("_label").isin(0, 1))
-    chosen = class_sample(known, key, "_label", per_class)
-    rows = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(chosen), key)
-    found = sorted((r["_label"], r[text]) for r in rows.select("_label", text).toLocalIterator())
-    toxic, clean = ([t for y, t in found if y == k] for k in (1, 0))
-    return fit_documents(toxic, clean) if toxic and clean else NEVER
+    known = labels.select(F.col(key), F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    chosen = class_sample(known, key, "toxic", per_class)
+    rows = docs.select(key, F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), key)
+    words = keep(sentence_words(rows.withColumn("doc", F.xxhash64(key))), "sentence-words")
+    once = words.select("toxic", "sentence", "word").distinct()
+    sizes = {r["toxic"]: r["n"] for r in words.select("toxic", "sentence").distinct().groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    if len(sizes) < 2:
+        return NEVER
+    rate = sizes[1] / sizes[0]
+    clean = F.count_if(F.col("toxic") == 0) * F.lit(rate)
+    counts = keep(once.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("seen"), clean.alias("expected")), "word-counts")
+    telling = counts.where(F.col("seen") > F.lit(TELLING) * F.col("expected"))
+    bags, excess = {}, {}
+    for r in words.where("toxic = 1").select("doc", "word").distinct().join(telling, "word").orderBy("doc", "word").toLocalIterator():
+        bags.setdefault(r["doc"], []).append(r["word"])
+        excess[r["word"]] = r["seen"] - r["expected"]
+    plain = counts.where(F.col("seen") <= F.lit(TELLING) * F.col("expected")).orderBy(F.xxhash64("word"), "word").limit(plain_words)
+    model = fit_bags(list(bags.values()), excess, [r["word"] for r in plain.collect()])
+    worst = worst_words(words, model)
+    return NEVER if model is NEVER else calibrated(model, worst[1], worst[0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:

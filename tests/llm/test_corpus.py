@@ -2,6 +2,7 @@
 long texts, ties, repeated rows, empty tables and extra columns with clashing names."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -193,24 +194,47 @@ def test_held_out_languages_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
-def test_held_out_toxic_documents():
-    """Made-up insults with changing endings among made-up words."""
-    insult = lambda: rng.choice(["zxkolp", "wuqmif"]) + rng.choice(VOCABULARY)[:3]
-    toxic = [f"{prose(30)} {insult()} {prose(20)}. {insult()} {prose(5)}" for _ in range(90)]
+def test_languages_equal_plain_naive_bayes(spark, monkeypatch):
+    texts = [prose(n) for n in (3, 50, 4000, 1, 7)] + ["Ünï çödé", "x"]
+    frame = spark.createDataFrame([(i, t, "ab"[i % 2] * 2) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.train_languages(frame)
+    monkeypatch.setattr(language, "CHARACTERS", 1 << 40)
+    best, score = model.predict(texts)
+    for i, text in enumerate(texts):
+        total = model.prior + sum(model.weights[b] for b in language.grams([text])[0])
+        assert best[i] == total.argmax() and score[i] == pytest.approx(1 / np.exp(total - total.max()).sum())
+    monkeypatch.setattr(language, "CHARACTERS", 5000)
+    assert (model.predict(texts)[0] == best).all()
+    assert np.allclose(np.exp(model.prior), [4 / 7, 3 / 7])
+
+
+@pytest.mark.parametrize("quoting", [False, True])
+def test_held_out_toxic_documents(spark, quoting):
+    """Made-up insults with changing endings among made-up words, 60 documents of each label to
+    learn from; in the second case a clean text names every insult that they use."""
+    endings = ["", "er", "ix"] if quoting else [w[:3] for w in VOCABULARY]
+    insult = lambda ends: rng.choice(["zxkolp", "wuqmif"]) + rng.choice(ends)
+    toxic = [f"{prose(30)} {insult(ends)} {prose(20)}. {insult(ends)} {prose(5)}"
+             for ends, n in ((endings, 60), ([w[:3] for w in VOCABULARY], 30)) for _ in range(n)]
     clean = [prose(60) for _ in range(90)]
-    model = toxicity.fit_documents(toxic[:60], clean[:60])
-    score = lambda text: model.probability(model.decide(sorted(toxicity.words_of(text)))).max()
-    assert np.mean([score(t) >= 0.3 for t in toxic[60:]]) > 0.9
-    assert np.mean([score(t) >= 0.3 for t in clean[60:]]) < 0.1
-    assert score("so w.u.q.m.i.f it is") >= 0.3
-    assert toxicity.fit_documents([], clean).probability(np.array([-3.0]))[0] < 0.3
+    learn = [(i, t, 1) for i, t in enumerate(toxic[:60])] + [(100 + i, t, 0) for i, t in enumerate(clean[:60])]
+    if quoting:
+        learn.append((200, "They said " + " ".join(s + e for s in ("zxkolp", "wuqmif") for e in endings), 0))
+    rows = spark.createDataFrame(learn + [(300, None, 1), (None, "x", 0), (301, "", 0)], "doc_id long, text string, toxic int").repartition(3)
+    model = toxicity.train_toxicity(rows.drop("toxic"), rows.drop("text"))
+    held = spark.createDataFrame([(t, y, "x") for y, own in ((1, toxic[60:]), (0, clean[60:])) for t in own]
+                                 + [("so w.u.q.m.i.f it is", 1, "x"), (None, 0, "x"), ("", 0, "x"), (clean[61] * 300, 0, "x")],
+                                 "text string, label int, score string")
+    got = toxicity.score_toxicity(held, model).groupBy("label").agg(F.avg("predicted").alias("p")).collect()
+    share = {r.label: r.p for r in got}
+    assert share[1] > 0.9 and share[0] < 0.1
 
 
 def test_personal_data_keeps_plain_matches_and_adds_others(spark):
     """All persons, cards and numbers here are made up."""
     kinds = ["mail {}.x@m{}.example.com", "call +1 ({}) 555-{:04d}", "host 10.0.{}.{}"]
     texts = [f"{prose(6)} {rng.choice(kinds).format(rng.randint(200, 250), rng.randint(1, 9))} {prose(6)}" for _ in range(150)]
-    model = personal.fit_spans(texts)
+    model = personal.fit_spans([e for t in texts for e in personal.examples(t)])
     rows = [(1, "so 4111 1111 1111 1111, a@b@c.de 1.2.3.400"), (2, None), (3, ""), (4, "call (212) 555-0007 now please"), (5, "1" * 20000)]
     got = {r.doc_id: r for r in personal.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert got[1].base_spans == "email:26:32,card:3:22" and set(got[1].base_spans.split(",")) <= set(got[1].spans.split(","))
@@ -218,6 +242,33 @@ def test_personal_data_keeps_plain_matches_and_adds_others(spark):
     assert got[4].base_spans == "" and got[4].spans == "phone:5:19"
 
 
+def test_added_personal_data_held_out(spark):
+    """Made-up addresses and numbers in unusual forms, next to figures that are no personal data."""
+    name, digits = lambda: rng.choice(VOCABULARY), lambda n: "".join(rng.choices("0123456789", k=n))
+    usual = lambda: rng.choice([f"{name()}.{name()}@{name()}.example.com", f"+1 ({digits(3)}) {digits(3)}-{digits(4)}"])
+    figures = lambda: rng.choice([f"{digits(3)} {name()}", f"v{digits(1)}.{digits(2)}", f"{digits(4)}-{digits(2)}", f"{name()} at {name()}"])
+    rows = [(i, f"{prose(5)} {usual()} {prose(5)} {figures()} {prose(6)}") for i in range(300)]
+    model = personal.train_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    hidden = lambda: rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{name()} at {name()} dot com"])
+    held, true = [], set()
+    for i in range(200):
+        before, span = f"{prose(6)} {figures()} {prose(6)} ", hidden()
+        held.append((i, f"{before}{span} {prose(6)}"))
+        true.add((i, len(before), len(before) + len(span)))
+    got = personal.find_personal_data(spark.createDataFrame(held, "doc_id long, text string"), model).collect()
+    found = {(r.doc_id, *map(int, s.split(":")[1:])) for r in got for s in r.spans.split(",") if s}
+    assert len(found & true) > 0.8 * len(true) and len(found & true) > 0.8 * len(found)
+
+
+@pytest.mark.parametrize("line", ["a1b\n", "7 ", "x" * 300 + "9\n", "a@b\t"])
+def test_long_texts_are_searched_in_linear_time(line):
+    def seconds(n):
+        start = time.perf_counter()
+        personal.stretches(line * n, [])
+        return time.perf_counter() - start
+    assert min(seconds(40_000) for _ in range(3)) < 4 * min(seconds(20_000) for _ in range(3)) + 0.05
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
