@@ -31,7 +31,7 @@ DECAY = 0.6
 # A longer run without spaces is scored in overlapping parts of this length.
 LONGEST = 24
 LANDMARKS = 400
-TELLING = 3
+TELLING = 5
 KNOWN_WORDS = 400_000
 EDGES = ".,;:!?\"'()[]{}<>«»¿¡"
 SENTENCE = re.compile(r"[.!?]+(?=\s|$)|\n+")
@@ -207,7 +207,7 @@ def sentence_words(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 found = [(d, t, zlib.crc32(s.encode("utf-8", "replace")), w) for d, t, text in zip(*(c.to_pylist() for c in part.columns))
-                         for s in set(SENTENCE.split(text.lower())) for w in words_of(s)]
+                         for s in set(SENTENCE.split(text.lower())) for w in {w.strip(EDGES) for w in words_of(s)} if w]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
                     zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.string()))] if found else [
                         pa.array([], kind) for kind in (pa.int64(), pa.int32(), pa.int64(), pa.string())],
@@ -245,13 +245,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     chosen = class_sample(known, key, "toxic", per_class)
     rows = docs.select(key, F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), key)
     words = keep(sentence_words(rows.withColumn("doc", F.xxhash64(key))), "sentence-words")
-    once = words.select("toxic", "sentence", "word").distinct()
-    sizes = {r["toxic"]: r["n"] for r in words.select("toxic", "sentence").distinct().groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["toxic"]: r["n"] for r in words.select("toxic", "doc").distinct().groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return NEVER
-    rate = sizes[1] / sizes[0]
-    clean = F.count_if(F.col("toxic") == 0) * F.lit(rate)
-    counts = keep(once.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("seen"), clean.alias("expected")), "word-counts")
+    # Where toxic documents are few, a single clean one still weighs as one.
+    rate = max(1.0, sizes[1] / sizes[0])
+    # Neither one document's favourite word nor one sentence in many copies counts more than once.
+    held = words.groupBy("word", "toxic").agg(F.least(F.count_distinct("doc"), F.count_distinct("sentence")).alias("n"))
+    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
+    counts = keep(held.groupBy("word").agg(of(1).alias("seen"), (of(0) * F.lit(rate)).alias("expected")), "word-counts")
     telling = counts.where(F.col("seen") > F.lit(TELLING) * F.col("expected"))
     bags, excess = {}, {}
     for r in words.where("toxic = 1").select("doc", "word").distinct().join(telling, "word").orderBy("doc", "word").toLocalIterator():
