@@ -32,6 +32,8 @@ DECAY = 0.6
 LONGEST = 24
 LANDMARKS = 400
 TELLING = 5
+# A word with this much excess over clean documents is learned whatever stands beside it.
+SHARED = 5
 KNOWN_WORDS = 400_000
 EDGES = ".,;:!?\"'()[]{}<>«»¿¡"
 SENTENCE = re.compile(r"[.!?]+(?=\s|$)|\n+")
@@ -114,8 +116,11 @@ class ToxicityModel:
 NEVER = ToxicityModel(np.zeros(BUCKETS, np.float32), -1.0, 1.0, -4.0)
 
 
-def fit_machine(positive: list[str], negative: list[str], cost: float = 10.0) -> ToxicityModel:
-    """Squared-hinge support vector machine on Nystroem features of two sets of words."""
+def fit_machine(positive: list[str], negative: list[str], share: np.ndarray, cost: float = 10.0) -> ToxicityModel:
+    """Squared-hinge support vector machine on Nystroem features of two sets of words.
+
+    ``share`` weighs each positive word, 1 on average.
+    """
     words = positive + negative
     y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
     step = max(1, len(positive) // (LANDMARKS // 2)), max(1, len(negative) // (LANDMARKS // 2))
@@ -142,7 +147,7 @@ def fit_machine(positive: list[str], negative: list[str], cost: float = 10.0) ->
     held = values > 1e-6 * values.max()
     whiten = vectors[:, held] / np.sqrt(values[held])
     x = np.c_[kernel(words) @ whiten, np.ones(len(words))]
-    each = cost * np.where(y > 0, len(negative) / max(1, len(positive)), 1.0).clip(0.2, 20)
+    each = cost * np.r_[share * min(max(len(negative) / max(1, len(positive)), 0.2), 20), np.ones(len(negative))]
     u = np.zeros(x.shape[1])
     ridge = np.r_[np.ones(x.shape[1] - 1), 1e-3]
     for _ in range(30):  # Newton steps over the current support vectors
@@ -161,18 +166,30 @@ def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str],
              negatives: int = 4000) -> ToxicityModel:
     """Learn from the telling words of each toxic document and from plain words.
 
-    ``excess`` says how much more often a word stands in toxic sentences.  Of the plain
-    words ``negatives`` are used at first, evenly chosen, and then those that come out
-    wrong; all of them are checked each round.
+    ``excess`` says how much more often a word stands in toxic sentences; a word weighs
+    by it, so that one document's odd words count little beside what many share.  Of the
+    plain words ``negatives`` are used at first, evenly chosen, and then those that come
+    out wrong; all of them are checked each round.
     """
     if not bags or not plain:
         return NEVER
+    harmless = set(plain)
     plain = sorted({p for w in plain if len(w) <= LONGEST for p in parts(w)})
     near = plain[::max(1, len(plain) // negatives)]
-    telling = {max(bag, key=lambda w: (excess[w], w)) for bag in bags}
+    # Several insults often stand together: the first does not speak for others that many documents share.
+    telling = {max(bag, key=lambda w: (excess[w], w)) for bag in bags} | {w for w in excess if excess[w] >= SHARED}
     for _ in range(rounds):
-        positive = sorted({p for w in telling for p in parts(w)})
-        model = fit_machine(positive + slipped(positive), near)
+        heard = {}
+        for w in telling:
+            # An odd sign beside a plain word doesn't make the word an insult.
+            for p in set(parts(w)) - harmless:
+                heard[p] = max(heard.get(p, 0), excess[w])
+        positive = sorted(heard)
+        if not positive:
+            return NEVER
+        slips = slipped(positive)
+        share = np.array([heard[p] for p in positive] + [heard[p] for p in positive if len(p) > 3], float)
+        model = fit_machine(positive + slips, near, share / share.mean())
         wrong = model.decide(plain)
         hard = np.argsort(-wrong, kind="stable")[:negatives // 4]
         near = sorted({*near, *(plain[i] for i in hard if wrong[i] > -1)} - set(positive))
@@ -183,17 +200,21 @@ def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str],
     return model
 
 
-def calibrated(model: ToxicityModel, toxic: np.ndarray, clean: np.ndarray) -> ToxicityModel:
-    """Fit the logistic scale from documents' worst decisions to labels (Platt's targets)."""
+def calibrated(model: ToxicityModel, toxic: np.ndarray, clean: np.ndarray, odds: float) -> ToxicityModel:
+    """Fit the logistic scale from documents' worst decisions to labels (Platt's targets).
+
+    ``odds`` says how many clean labels there are to a toxic one, whatever was sampled.
+    """
     x = np.concatenate([toxic, clean])
     target = np.r_[np.full(len(toxic), (len(toxic) + 1) / (len(toxic) + 2)),
                    np.full(len(clean), 1 / (len(clean) + 2))]
+    weight = np.r_[np.ones(len(toxic)), np.full(len(clean), odds * len(toxic) / max(1, len(clean)))]
     a = np.c_[x, np.ones(len(x))]
     u = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ u, -30, 30)))
-        grad = a.T @ (p - target) + 1e-2 * u
-        hess = (a * (p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(2)
+        grad = a.T @ (weight * (p - target)) + 1e-2 * u
+        hess = (a * (weight * p * (1 - p))[:, None]).T @ a + 1e-2 * np.eye(2)
         move = np.linalg.solve(hess, grad)
         u -= move * min(1.0, 2 / np.abs(move).max())
         if np.abs(move).max() < 1e-6:
@@ -259,10 +280,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     for r in words.where("toxic = 1").select("doc", "word").distinct().join(telling, "word").orderBy("doc", "word").toLocalIterator():
         bags.setdefault(r["doc"], []).append(r["word"])
         excess[r["word"]] = r["seen"] - r["expected"]
-    plain = counts.where(F.col("seen") <= F.lit(TELLING) * F.col("expected")).orderBy(F.xxhash64("word"), "word").limit(plain_words)
+    plain = counts.where(F.col("seen") <= F.lit(TELLING) * F.col("expected")).orderBy(F.desc("expected"), F.xxhash64("word"), "word").limit(plain_words)
     model = fit_bags(list(bags.values()), excess, [r["word"] for r in plain.collect()])
     worst = worst_words(words, model)
-    return NEVER if model is NEVER else calibrated(model, worst[1], worst[0])
+    if model is NEVER:
+        return NEVER
+    labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    return calibrated(model, worst[1], worst[0], labelled[0] / labelled[1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:

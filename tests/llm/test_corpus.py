@@ -230,6 +230,15 @@ def test_held_out_toxic_documents(spark, quoting):
     assert share[1] > 0.9 and share[0] < 0.1
 
 
+def test_insults_that_stand_together_are_all_learned():
+    """Made-up insults; one of them is the most frequent in every text, and a plain word carries odd signs."""
+    together = ["zxkolp", "wuqmif", "hyvvug"]
+    plain_words = sorted(set(VOCABULARY))
+    bags = [[*together, f"{plain_words[7]}###"] for _ in range(30)]
+    model = toxicity.fit_bags(bags, {"zxkolp": 30, "wuqmif": 29, "hyvvug": 28, f"{plain_words[7]}###": 1}, plain_words)
+    assert (model.decide(together) > 0).all() and (model.decide(plain_words) < 0).all()
+
+
 def test_personal_data_keeps_plain_matches_and_adds_others(spark):
     """All persons, cards and numbers here are made up."""
     kinds = ["mail {}.x@m{}.example.com", "call +1 ({}) 555-{:04d}", "host 10.0.{}.{}"]
