@@ -10,13 +10,15 @@ sum of its subsequences over its norm, exactly the landmark form.
 A document labelled toxic holds toxic sentences among clean ones.  Training starts
 from the words that stand far more often in toxic documents' sentences than in others,
 then alternates between fitting and choosing each toxic document's most telling words.  A text scores as its
-worst word does.
+two worst words do: an insult that many toxic documents share has a wide margin and suffices
+alone, while a word that merely resembles one, as some do by chance, needs a second.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +36,8 @@ LANDMARKS = 400
 TELLING = 5
 # A word with this much excess over clean documents is learned whatever stands beside it.
 SHARED = 5
+# An insult that this part of the toxic documents share counts as much as two rare ones.
+COMMON = 0.25
 KNOWN_WORDS = 400_000
 EDGES = ".,;:!?\"'()[]{}<>«»¿¡"
 SENTENCE = re.compile(r"[.!?]+(?=\s|$)|\n+")
@@ -116,13 +120,15 @@ class ToxicityModel:
 NEVER = ToxicityModel(np.zeros(BUCKETS, np.float32), -1.0, 1.0, -4.0)
 
 
-def fit_machine(positive: list[str], negative: list[str], share: np.ndarray, cost: float = 10.0) -> ToxicityModel:
+def fit_machine(positive: list[str], negative: list[str], share: np.ndarray, margin: np.ndarray,
+                cost: float = 10.0) -> ToxicityModel:
     """Squared-hinge support vector machine on Nystroem features of two sets of words.
 
-    ``share`` weighs each positive word, 1 on average.
+    ``share`` weighs each positive word, 1 on average; ``margin`` is the decision it should reach.
     """
     words = positive + negative
     y = np.r_[np.ones(len(positive)), -np.ones(len(negative))]
+    goal = np.r_[margin, -np.ones(len(negative))]
     step = max(1, len(positive) // (LANDMARKS // 2)), max(1, len(negative) // (LANDMARKS // 2))
     landmarks = (positive[::step[0]] + negative[::step[1]])[:2 * LANDMARKS]
     buckets, weights = subsequences(landmarks)
@@ -151,9 +157,9 @@ def fit_machine(positive: list[str], negative: list[str], share: np.ndarray, cos
     u = np.zeros(x.shape[1])
     ridge = np.r_[np.ones(x.shape[1] - 1), 1e-3]
     for _ in range(30):  # Newton steps over the current support vectors
-        inside = y * (x @ u) < 1
+        inside = y * (x @ u - goal) < 0
         own = x[inside] * each[inside, None]
-        new = np.linalg.solve(own.T @ x[inside] + np.diag(ridge), own.T @ y[inside])
+        new = np.linalg.solve(own.T @ x[inside] + np.diag(ridge), own.T @ goal[inside])
         if np.allclose(new, u, atol=1e-7):
             break
         u = new
@@ -189,7 +195,8 @@ def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str],
             return NEVER
         slips = slipped(positive)
         share = np.array([heard[p] for p in positive] + [heard[p] for p in positive if len(p) > 3], float)
-        model = fit_machine(positive + slips, near, share / share.mean())
+        margin = 1 + 2 * np.minimum(1, share / (COMMON * len(bags)))
+        model = fit_machine(positive + slips, near, share / share.mean(), margin)
         wrong = model.decide(plain)
         hard = np.argsort(-wrong, kind="stable")[:negatives // 4]
         near = sorted({*near, *(plain[i] for i in hard if wrong[i] > -1)} - set(positive))
@@ -201,7 +208,7 @@ def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str],
 
 
 def calibrated(model: ToxicityModel, toxic: np.ndarray, clean: np.ndarray, odds: float) -> ToxicityModel:
-    """Fit the logistic scale from documents' worst decisions to labels (Platt's targets).
+    """Fit the logistic scale from documents' decisions to labels (Platt's targets).
 
     ``odds`` says how many clean labels there are to a toxic one, whatever was sampled.
     """
@@ -237,19 +244,40 @@ def sentence_words(rows: DataFrame) -> DataFrame:
     return rows.select("doc", "toxic", "text").mapInArrow(split, "doc long, toxic int, sentence long, word string")
 
 
-def worst_words(words: DataFrame, model: ToxicityModel) -> dict[int, np.ndarray]:
-    """The decisions of both labels' documents on their worst words."""
-    fields = vars(model)
+def text_judge(model: ToxicityModel) -> Callable[[list], np.ndarray]:
+    """Decides on texts: the sum over the two worst places of words, each from -1 to 3."""
+    known = {}
+
+    def second(text: str, bag: set[str], worst: str) -> float:
+        if text.lower().split().count(worst) > 1:
+            return known[worst]
+        return max((known[w] for w in bag if w != worst), default=-1.0)
+
+    def judge(texts: list) -> np.ndarray:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        bags = [words_of(t) if t else set() for t in texts]
+        fresh = list(set().union(*bags).difference(known))
+        known.update(zip(fresh, np.clip(model.decide(fresh), -1, 3).tolist()))
+        out = np.full(len(texts), -2.0)
+        for i, (text, bag) in enumerate(zip(texts, bags)):
+            worst = max(bag, key=known.__getitem__, default=None)
+            if worst is not None and known[worst] > -1:
+                out[i] = known[worst] + second(text, bag, worst)
+        return out
 
-    def decide(batches):
-        own = ToxicityModel(**fields)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own.decide(batch.column(2).to_pylist()))],
-                                             names=["doc", "toxic", "worst"])
+    return judge
+
+
+def decisions(rows: DataFrame, model: ToxicityModel) -> dict[int, np.ndarray]:
+    """The decisions on both labels' documents ``doc, toxic, text``."""
+    def prepare():
+        judge = text_judge(model)
+        return lambda texts: [pa.array(judge(texts))]
 
-    found = (words.select("doc", "toxic", "word").distinct().mapInArrow(decide, "doc long, toxic int, worst double")
-             .groupBy("doc", "toxic").agg(F.max("worst").alias("worst")).collect())
-    return {label: np.sort([r["worst"] for r in found if r["toxic"] == label]) for label in (0, 1)}
+    found = (with_text_columns(rows.select("doc", "toxic", "text"), "text", "decision double", prepare)
+             .groupBy("doc", "toxic").agg(F.max("decision").alias("decision")).collect())
+    return {label: np.sort([r["decision"] for r in found if r["toxic"] == label]) for label in (0, 1)}
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -265,7 +293,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     known = labels.select(F.col(key), F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     chosen = class_sample(known, key, "toxic", per_class)
     rows = docs.select(key, F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), key)
-    words = keep(sentence_words(rows.withColumn("doc", F.xxhash64(key))), "sentence-words")
+    rows = keep(rows.select(F.xxhash64(key).alias("doc"), "toxic", "text"), "labelled-texts")
+    words = keep(sentence_words(rows), "sentence-words")
     sizes = {r["toxic"]: r["n"] for r in words.select("toxic", "doc").distinct().groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
         return NEVER
@@ -282,11 +311,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         excess[r["word"]] = r["seen"] - r["expected"]
     plain = counts.where(F.col("seen") <= F.lit(TELLING) * F.col("expected")).orderBy(F.desc("expected"), F.xxhash64("word"), "word").limit(plain_words)
     model = fit_bags(list(bags.values()), excess, [r["word"] for r in plain.collect()])
-    worst = worst_words(words, model)
     if model is NEVER:
         return NEVER
+    decided = decisions(rows, model)
     labelled = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    return calibrated(model, worst[1], worst[0], labelled[0] / labelled[1])
+    return calibrated(model, decided[1], decided[0], labelled[0] / labelled[1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
@@ -298,16 +327,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def prepare():
-        own, known = ToxicityModel(**shared.value), {}
+        own = ToxicityModel(**shared.value)
+        judge = text_judge(own)
 
         def score(texts: list) -> list:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            bags = [words_of(t) if t else () for t in texts]
-            fresh = list(set().union(*bags).difference(known))
-            known.update(zip(fresh, own.decide(fresh).tolist()))
-            worst = np.array([max(map(known.__getitem__, bag), default=-3.0) for bag in bags])
-            found = own.probability(worst)
+            found = own.probability(judge(texts))
             return [pa.array(found), pa.array((found >= threshold).astype(np.int32))]
 
         return score

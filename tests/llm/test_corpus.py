@@ -239,6 +239,19 @@ def test_insults_that_stand_together_are_all_learned():
     assert (model.decide(together) > 0).all() and (model.decide(plain_words) < 0).all()
 
 
+def test_shared_insults_count_alone_and_rare_ones_in_pairs():
+    """Made-up insults: one is in every toxic text, the others are in few."""
+    plain_words = sorted(set(VOCABULARY))
+    rare = ["".join(random.Random(i).choices("fghjkquvwxyz", k=8)) for i in range(10)]
+    bags = [["zxkolp", rare[i % 10], rare[(i + 1) % 10]] for i in range(60)]
+    model = toxicity.fit_bags(bags, {"zxkolp": 60} | dict.fromkeys(rare, 6), plain_words)
+    judge = toxicity.text_judge(model)
+    text = " ".join(plain_words[:50])
+    shared, one, two, twice, none, empty, null = judge(
+        [f"{text} Zxkolp", f"{text} {rare[0]}", f"{rare[1]} {text} {rare[0]}", f"{rare[0]} {text} {rare[0]}", text, "", None])
+    assert min(shared, two, twice) > one + 1 and one > none >= empty == null == -2
+
+
 def test_personal_data_keeps_plain_matches_and_adds_others(spark):
     """All persons, cards and numbers here are made up."""
     kinds = ["mail {}.x@m{}.example.com", "call +1 ({}) 555-{:04d}", "host 10.0.{}.{}"]
