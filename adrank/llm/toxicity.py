@@ -34,7 +34,7 @@ DECAY = 0.6
 LONGEST = 24
 LANDMARKS = 400
 TELLING = 5
-# A word with this much excess over clean documents is learned whatever stands beside it.
+# A word with this much excess over clean documents is learned whatever stands beside it; among many words it takes more.
 SHARED = 5
 # An insult that this part of the toxic documents share counts as much as two rare ones.
 COMMON = 0.25
@@ -182,8 +182,10 @@ def fit_bags(bags: list[list[str]], excess: dict[str, float], plain: list[str],
     harmless = set(plain)
     plain = sorted({p for w in plain if len(w) <= LONGEST for p in parts(w)})
     near = plain[::max(1, len(plain) // negatives)]
+    # Of 2**n harmless words seen n times, about one stands in toxic documents alone by mere chance.
+    shared = max(SHARED, np.log2(len(excess)))
     # Several insults often stand together: the first does not speak for others that many documents share.
-    telling = {max(bag, key=lambda w: (excess[w], w)) for bag in bags} | {w for w in excess if excess[w] >= SHARED}
+    telling = {max(bag, key=lambda w: (excess[w], w)) for bag in bags} | {w for w in excess if excess[w] >= shared}
     for _ in range(rounds):
         heard = {}
         for w in telling:

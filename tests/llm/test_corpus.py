@@ -239,6 +239,20 @@ def test_insults_that_stand_together_are_all_learned():
     assert (model.decide(together) > 0).all() and (model.decide(plain_words) < 0).all()
 
 
+def test_words_frequent_by_chance_are_not_insults():
+    """Made-up insults among thousands of made-up words, of which many happen to stand in toxic texts only."""
+    own = random.Random(5)
+    syllables = [a + b for a in "bdlmnrst" for b in "aeio"]
+    words = sorted({"".join(own.choices(syllables, k=own.randint(2, 4))) for _ in range(12_000)})
+    own.shuffle(words)
+    chance, plain_words, unseen = words[:4000], words[4000:8000], words[8000:]
+    insults = ["zxkolp", "wuqmif", "hyvvug"]
+    excess = dict.fromkeys(insults, 100) | {w: 5 + i % 4 if i < 1000 else 1 for i, w in enumerate(chance)}
+    bags = [[insults[i % 3], *own.sample(chance, 40)] for i in range(300)]
+    model = toxicity.fit_bags(bags, excess, plain_words)
+    assert (model.decide(insults) > 0).all() and (model.decide(unseen) < 0).mean() > 0.99
+
+
 def test_shared_insults_count_alone_and_rare_ones_in_pairs():
     """Made-up insults: one is in every toxic text, the others are in few."""
     plain_words = sorted(set(VOCABULARY))
