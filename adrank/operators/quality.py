@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +98,9 @@ def backtest_confidence(outcomes: DataFrame, draws: int = 4000) -> DataFrame:
     advertiser and one (null advertiser) over all.  ``low`` and ``high`` limit the
     central 95% of the difference over ``draws`` repetitions in which each date counts
     as often as a Poisson number says (bootstrap); the numbers come from hashes, so
-    reruns agree.  Each date is one row before it is repeated, however many events it has.
+    reruns agree.  An advertiser's dates, one row each however many events they have, meet
+    in one task and are repeated there, so only they are shuffled.  All tasks share the
+    numbers, ``draws`` bytes a date.
     """
     def of(model: str, value: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("model") == model, F.col(value))), F.lit(0)).cast("bigint")
@@ -105,16 +109,24 @@ def backtest_confidence(outcomes: DataFrame, draws: int = 4000) -> DataFrame:
     total = outcomes.groupBy("date").agg(*sums).withColumn("advertiser_id", F.lit(None).cast("string"))
     rows = by_date.unionByName(total)
 
-    def rate(model: str, times: Column) -> Column:
-        return F.sum(F.col(f"clicks_{model}") * times) / F.greatest(F.sum(F.col(f"impressions_{model}") * times), F.lit(1))
+    def rate(model: str) -> Column:
+        return F.sum(f"clicks_{model}") / F.greatest(F.sum(f"impressions_{model}"), F.lit(1))
     one, two = schemas.TOP_PRODUCT, schemas.TOP_CTR
     seen = rows.groupBy("advertiser_id").agg(
-        F.count(F.lit(1)).alias("days"), rate(one, F.lit(1)).alias("ctr_top_product"), rate(two, F.lit(1)).alias("ctr_top_ctr"))
-    repeated = rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).withColumn(
-        "times", poisson_draw(F.col("date"), F.col("draw")))
-    limits = (repeated.groupBy("advertiser_id", "draw").agg((rate(two, F.col("times")) - rate(one, F.col("times"))).alias("difference"))
-              .groupBy("advertiser_id").agg(F.percentile("difference", F.array(F.lit(0.025), F.lit(0.975))).alias("limits"))
-              .select(F.col("advertiser_id").alias("of"), F.col("limits")[0].alias("low"), F.col("limits")[1].alias("high")))
+        F.count(F.lit(1)).alias("days"), rate(one).alias("ctr_top_product"), rate(two).alias("ctr_top_ctr"))
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(draws)), lambda draw: poisson_draw(F.col("date"), draw).cast("byte"))
+    times = outcomes.sparkSession.sparkContext.broadcast(
+        {r["date"]: np.array(r["times"], np.int8)
+         for r in outcomes.select("date").distinct().withColumn("times", numbers).collect()})
+
+    def central(days: pd.DataFrame) -> pd.DataFrame:
+        repeated = np.stack([times.value[date] for date in days["date"]], axis=1).astype(np.int64)
+        total_of = lambda value, model: repeated @ days[f"{value}_{model}"].to_numpy()
+        ctr = lambda model: total_of("clicks", model) / np.maximum(total_of("impressions", model), 1)
+        low, high = np.quantile(ctr(two) - ctr(one), [0.025, 0.975])
+        return pd.DataFrame({"of": days["advertiser_id"].iloc[:1], "low": low, "high": high})
+
+    limits = rows.groupBy("advertiser_id").applyInPandas(central, "of string, low double, high double")
     return seen.join(limits, F.col("advertiser_id").eqNullSafe(F.col("of"))).select(
         "advertiser_id", "days", "ctr_top_product", "ctr_top_ctr",
         (F.col("ctr_top_ctr") - F.col("ctr_top_product")).alias("difference"), "low", "high",

@@ -85,6 +85,12 @@ def test_confidence_limits_equal_a_plain_bootstrap(spark):
     assert {r.advertiser_id: r for r in quality.backtest_confidence(frame.repartition(7)).collect()} == got
 
 
+def test_confidence_repeats_dates_after_the_shuffle(spark):
+    frame, _ = outcomes(spark, 5)
+    plan = quality.backtest_confidence(frame)._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    assert "Generate explode" not in plan and "draw" not in plan
+
+
 def test_products_trend_like_running_averages_with_gaps(spark, active):
     draw = random.Random(4)
     seen = {(p, n): draw.randint(1, 30) for p in "abcdef" for n in range(40) if draw.random() < 0.3} | {("z", 39): 1, ("z", 0): 1}
