@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adrank.sources.logs import DOUBLED, read_csv_text
+from adrank.sources.logs import DOUBLED, ROWS_PER_FILE, read_csv_text
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -22,8 +22,7 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "escape": DOUBLED,
-    # Values may hold line breaks, so one task reads a whole file.
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
 }
 
 

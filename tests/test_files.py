@@ -132,6 +132,13 @@ def test_ad_log_csv_round_trip_keeps_exact_text(spark, scratch):
                    (3, "a", " p2", None, None), (4, "A", "p,3", 'say "hi"', dt.date(2024, 5, 2))]
 
 
+def test_large_csv_stage_is_several_files(spark, scratch):
+    day, rows = dt.date(2024, 5, 1), 1_000_003
+    df = spark.range(0, rows, 1, 1).select(F.col("id").alias("seq"), F.lit(day).alias("date"))
+    assert len(spark.read.csv(stage_day(df, scratch, "ads_csv", day, fmt="csv")).inputFiles()) == 2
+    assert read_stage(spark, scratch, "ads_csv", df.schema, day, fmt="csv").distinct().count() == rows
+
+
 def test_csv_stage_round_trip_replaces_its_day(spark, scratch):
     d1, d2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
     df = spark.createDataFrame([(1, "A", " p ", "click", d1), (2, "A", None, "", d2)], schemas.ADS_VIEWS)
