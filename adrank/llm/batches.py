@@ -30,12 +30,13 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def with_text_columns(frame: DataFrame, text: str, added: str,
-                      prepare: Callable[[], Callable[[list], list]]) -> DataFrame:
+                      prepare: Callable[[], Callable[[list], list]], limit: int = SLICE_BYTES) -> DataFrame:
     """``frame`` with columns computed from its ``text`` column.
 
     ``added`` is a DDL schema; columns of ``frame`` with those names are replaced.
     ``prepare`` runs once a task and returns the function that turns a list of
-    texts (null: None) into one Arrow array or list per added column.
+    texts (null: None) into one Arrow array or list per added column.  It gets about
+    ``limit`` bytes of text at once.
     """
     new = StructType.fromDDL(added)
     frame = frame.drop(*new.names)
@@ -44,7 +45,7 @@ def with_text_columns(frame: DataFrame, text: str, added: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 values = compute(part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *(v if isinstance(v, pa.Array) else pa.array(v) for v in values)],

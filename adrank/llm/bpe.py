@@ -30,6 +30,8 @@ EMPTY = np.uint64(2**64 - 1)
 WIDEST = 128
 CELLS = 1 << 18
 KNOWN_UNITS = 300_000
+# Text encoded at once.  Its words, pieces and ids take many times its size in memory.
+ENCODED_BYTES = 1 << 20
 
 
 def rank_file(path: str | None = None) -> str:
@@ -279,7 +281,7 @@ def encode_texts(docs: DataFrame, text: str = "text", ranks: str | None = None)
 
         return encode
 
-    return with_text_columns(docs, text, "token_ids array<int>, decoded binary", prepare)
+    return with_text_columns(docs, text, "token_ids array<int>, decoded binary", prepare, ENCODED_BYTES)
 
 
 def count_tokens(docs: DataFrame, text: str = "text", ranks: str | None = None) -> DataFrame:
@@ -290,4 +292,4 @@ def count_tokens(docs: DataFrame, text: str = "text", ranks: str | None = None)
         bpe = ByteBpe(vocabulary.value)
         return lambda texts: [pa.array(bpe.count(texts), pa.int64())]
 
-    return with_text_columns(docs, text, "n_tokens long", prepare)
+    return with_text_columns(docs, text, "n_tokens long", prepare, ENCODED_BYTES)

@@ -3,8 +3,10 @@ long texts, ties, repeated rows, empty tables and extra columns with clashing na
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -57,6 +59,23 @@ def test_long_and_odd_pieces_encode_alike():
         assert ids.tolist() == ([whole] if whole is not None else encoder._merge_long(piece).tolist())
 
 
+def test_encoding_takes_little_memory_beside_the_texts(spark, monkeypatch):
+    texts = [TEXTS[9][:4000]] * 1000
+    frame = spark.createDataFrame([("a",)], "text string")
+    # The function that a task runs, called here so that its memory can be traced.
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda self, run, schema: run)
+    for operator in bpe.encode_texts, bpe.count_tokens:
+        run = operator(frame)
+        tracemalloc.start()
+        try:
+            rows = sum(part.num_rows for part in run(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+            peak = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert rows == len(texts)
+        assert peak < 50 << 20
+
+
 def test_length_histogram_answers_every_limit(spark):
     sizes = [0, 0, 3, 5, 5, 5, 1024, 5000]
     found = lengths.length_histogram(spark.createDataFrame([(n,) for n in sizes + [None]], "n_tokens long"))
